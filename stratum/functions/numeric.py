@@ -32,10 +32,9 @@ def half_up_ratio(num: Column, den: Column) -> Column:
 
     NULL when ``den`` is NULL or zero.
     """
-    q = (F.abs(num) * 2 + den).cast("long")
-    return F.when(den.isNull() | (den == 0), F.lit(None).cast("long")).otherwise(
-        F.signum(num).cast("long") * int_div(q, den * 2)
-    )
+    q = (F.abs(num) * 2 + F.abs(den)).cast("long")
+    sign = (F.signum(num) * F.signum(den)).cast("long")
+    return F.when(den.isNull() | (den == 0), F.lit(None).cast("long")).otherwise(sign * int_div(q, F.abs(den) * 2))
 
 
 def int_div(a: Column, b: Column) -> Column:
