@@ -45,23 +45,23 @@ def number_rows(
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     cols = _order_cols(order)
     ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
-    placed = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    placed = ordered.withColumn("__nr_pid", F.spark_partition_id()).withColumn("__nr_mono", F.monotonically_increasing_id())
     # One row per partition: bounded by the partition count, safe to broadcast.
-    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("__nr_pid").agg(F.count(F.lit(1)).alias("__nr_cnt"))
+    before = Window.orderBy("__nr_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_pid",
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_before"),
-        F.sum("_cnt").over(Window.partitionBy()).alias("_total"),
+        "__nr_pid",
+        F.coalesce(F.sum("__nr_cnt").over(before), F.lit(0)).alias("__nr_before"),
+        F.sum("__nr_cnt").over(Window.partitionBy()).alias("__nr_total"),
     )
-    pos = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), _POS_BITS)
+    pos = F.col("__nr_mono") - F.shiftleft(F.col("__nr_pid").cast("long"), _POS_BITS)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    out = placed.join(F.broadcast(offsets), "_pid").withColumn(
-        name, (start_col.cast("long") + F.col("_before") + pos + 1).cast("long")
+    out = placed.join(F.broadcast(offsets), "__nr_pid").withColumn(
+        name, (start_col.cast("long") + F.col("__nr_before") + pos + 1).cast("long")
     )
     if total_name:
-        out = out.withColumn(total_name, F.col("_total").cast("long"))
-    return out.drop("_pid", "_mono", "_before", "_total")
+        out = out.withColumn(total_name, F.col("__nr_total").cast("long"))
+    return out.drop("__nr_pid", "__nr_mono", "__nr_before", "__nr_total")
 
 
 def tile_of(row_number: Column, total: Column, tiles: int) -> Column:
@@ -83,5 +83,5 @@ def tile_of(row_number: Column, total: Column, tiles: int) -> Column:
 
 def ntile(df: DataFrame, order: Sequence[Column | str], tiles: int, name: str) -> DataFrame:
     """Add ``name`` = NTILE(tiles) over ``order`` without a single-partition window."""
-    numbered = number_rows(df, order, name="_rn", total_name="_n")
-    return numbered.withColumn(name, tile_of(F.col("_rn"), F.col("_n"), tiles)).drop("_rn", "_n")
+    numbered = number_rows(df, order, name="__nt_rn", total_name="__nt_n")
+    return numbered.withColumn(name, tile_of(F.col("__nt_rn"), F.col("__nt_n"), tiles)).drop("__nt_rn", "__nt_n")
