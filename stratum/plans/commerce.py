@@ -146,18 +146,23 @@ def typed_orders(landed: DataFrame, now: dt.datetime | None = None) -> DataFrame
             x["sku"].alias("sku"),
         ),
     )
-    return landed.select(
-        "order_id",
-        "customer_id",
+    cols = [
+        F.col("order_id"),
+        F.col("customer_id"),
         parse_timestamp("order_date").alias("order_date"),
-        "status",
+        F.col("status"),
         to_money("total").alias("total"),
-        "currency",
-        "payment_method",
-        "billing_address",
+        *_present(landed, ["currency", "payment_method", "billing_address"]),
         items.alias("line_items"),
         *_audit(landed, now),
-    )
+    ]
+    return landed.select(*cols)
+
+
+def _present(df: DataFrame, names: list[str]) -> list[Column]:
+    """The named pass-through columns the landed files carry; a field files do not
+    carry yet is left out, so the bronze table gains it when files first bring it."""
+    return [F.col(n) for n in names if n in df.columns]
 
 
 def typed_customers(landed: DataFrame, now: dt.datetime | None = None) -> DataFrame:

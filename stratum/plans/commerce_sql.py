@@ -346,3 +346,75 @@ SELECT count(*) AS total_rows,
   count(DISTINCT customer_id) + max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS distinct_keys
 FROM silver_customers"""
 )
+
+
+_BRONZE_AUDIT = f"""{_RUN} AS _ingest_timestamp, CAST(CAST(landed_at AS DATE) + INTERVAL 1 DAY AS DATE) AS _ingest_date,
+  source_file AS _source_file"""
+
+
+def _one_per_file(table: str) -> str:
+    return f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY landed_at) = 1)"
+
+
+BRONZE_ORDERS_INGEST = f"""SELECT order_id, customer_id, TRY_CAST(order_date AS TIMESTAMP) AS order_date, status,
+  TRY_CAST(total AS DECIMAL(10,2)) AS total, currency, payment_method, billing_address,
+  list_transform(line_items, lambda x: struct_pack(product_id := x.product_id, name := x.name,
+    quantity := TRY_CAST(x.quantity AS INTEGER), price := TRY_CAST(x.price AS DECIMAL(10,2)), sku := x.sku)) AS line_items,
+  {_BRONZE_AUDIT}
+FROM {_one_per_file('shop_orders')}"""
+
+BRONZE_CUSTOMERS_INGEST = f"""SELECT customer_id, email, first_name, last_name, username,
+  TRY_CAST(date_created AS TIMESTAMP) AS date_created, TRY_CAST(date_modified AS TIMESTAMP) AS date_modified,
+  billing, shipping, {_BRONZE_AUDIT}
+FROM {_one_per_file('shop_customers')}"""
+
+BRONZE_PRODUCTS_INGEST = f"""SELECT product_id, name, slug, sku, TRY_CAST(price AS DECIMAL(10,2)) AS price,
+  TRY_CAST(regular_price AS DECIMAL(10,2)) AS regular_price, TRY_CAST(sale_price AS DECIMAL(10,2)) AS sale_price,
+  TRY_CAST(stock_quantity AS INTEGER) AS stock_quantity, stock_status, categories,
+  TRY_CAST(date_created AS TIMESTAMP) AS date_created, TRY_CAST(date_modified AS TIMESTAMP) AS date_modified,
+  {_BRONZE_AUDIT}
+FROM {_one_per_file('shop_products')}"""
+
+COMMERCE_LANDING_INVENTORY = """
+WITH files AS (
+  SELECT DISTINCT 'orders' AS entity, source_file FROM shop_orders WHERE source_file IS NOT NULL
+  UNION SELECT DISTINCT 'customers', source_file FROM shop_customers WHERE source_file IS NOT NULL
+  UNION SELECT DISTINCT 'products', source_file FROM shop_products WHERE source_file IS NOT NULL
+),
+per AS (SELECT entity, count(*) AS file_count, list(source_file ORDER BY source_file)[1:10] AS first_files
+        FROM files GROUP BY entity),
+names AS (SELECT unnest(['orders', 'customers', 'products']) AS entity)
+SELECT n.entity, CAST(coalesce(p.file_count, 0) AS BIGINT) AS file_count,
+       coalesce(p.first_files, CAST([] AS VARCHAR[])) AS first_files
+FROM names n LEFT JOIN per p USING (entity)
+UNION ALL
+SELECT 'all', CAST(coalesce(sum(file_count), 0) AS BIGINT), CAST([] AS VARCHAR[]) FROM per"""
+
+
+def _counts(parts: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})" for name, sql in parts.items()
+    )
+
+
+COMMERCE_DAILY_JOB = _counts(
+    {
+        "commerce_landing_inventory": COMMERCE_LANDING_INVENTORY,
+        "bronze_orders_ingest": BRONZE_ORDERS_INGEST,
+        "bronze_customers_ingest": BRONZE_CUSTOMERS_INGEST,
+        "bronze_products_ingest": BRONZE_PRODUCTS_INGEST,
+        "silver_customers": SILVER_CUSTOMERS,
+        "silver_orders": SILVER_ORDERS,
+        "silver_order_items": SILVER_ORDER_ITEMS,
+        "silver_products_scd2": SILVER_PRODUCTS_SCD2,
+        "gold_daily_sales": GOLD_DAILY_SALES,
+        "gold_sales_by_country": GOLD_SALES_BY_COUNTRY,
+        "gold_product_performance": GOLD_PRODUCT_PERFORMANCE,
+        "gold_sales_by_category": GOLD_SALES_BY_CATEGORY,
+        "gold_monthly_trends": GOLD_MONTHLY_TRENDS,
+        "gold_customer_ltv": GOLD_CUSTOMER_LTV,
+        "gold_customer_rfm": GOLD_CUSTOMER_RFM,
+        "gold_customer_cohorts": GOLD_CUSTOMER_COHORTS,
+        "gold_customer_geography": GOLD_CUSTOMER_GEOGRAPHY,
+    }
+)

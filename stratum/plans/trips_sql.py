@@ -210,3 +210,14 @@ TRIPS_OVERALL_STATS = (
     + f"\nSELECT CAST(sum(total_trips) AS BIGINT) AS total_trips_all_time, {_DAILY_FARE} AS avg_fare,"
     + f"\n  {_DAILY_REV} AS total_revenue_all_time FROM daily"
 )
+
+TRIPS_BATCH_JOB = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+    for name, sql in {
+        "trips_bronze": TRIPS_BRONZE,
+        "trips_zones": TRIPS_ZONES,
+        "trips_cleanse": TRIPS_CLEANSE,
+        "trips_enrich": TRIPS_ENRICH,
+        "trips_daily_summary": TRIPS_DAILY_SUMMARY,
+    }.items()
+)

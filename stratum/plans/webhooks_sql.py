@@ -109,3 +109,23 @@ SELECT product_id, product_name, sku, CAST(sum(quantity) AS BIGINT) AS total_qua
   {_avg6('unit_price')} AS avg_unit_price
 FROM webhook_order_items GROUP BY 1, 2, 3 ORDER BY total_revenue DESC NULLS LAST"""
 )
+
+
+def _counts(parts: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})" for name, sql in parts.items()
+    )
+
+
+WEBHOOK_STREAM_JOB = _counts(
+    {
+        "webhook_rejects": WEBHOOK_REJECTS,
+        "webhook_envelopes": _ACCEPTED + "\nSELECT * FROM envelopes",
+        "webhook_bronze": _ACCEPTED + "\nSELECT * FROM order_events",
+        "webhook_orders": WEBHOOK_ORDERS,
+        "webhook_order_items": WEBHOOK_ORDER_ITEMS,
+        "webhook_daily_sales": WEBHOOK_DAILY_SALES,
+        "webhook_sales_by_country": WEBHOOK_SALES_BY_COUNTRY,
+        "webhook_product_sales": WEBHOOK_PRODUCT_SALES,
+    }
+)

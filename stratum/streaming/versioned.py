@@ -1,0 +1,58 @@
+"""Silver tables kept as versions, one per micro-batch, for merges on plain Parquet.
+
+Parquet has no row-level MERGE and Spark refuses to overwrite a table it is
+reading, so each micro-batch reads the latest completed version (the largest
+version id below its own batch id), merges its changes into it, and writes the
+result as version ``batch_id``. Re-running a batch overwrites the same version
+from the same input, so a replay after a failure changes nothing. Readers take
+the newest version.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSION = "_version"
+
+
+def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    """Largest version id in ``root`` (below ``below`` when given); None when there is none."""
+    try:
+        versions = spark.read.parquet(root).select(VERSION).distinct()
+    except Exception as exc:  # no version written yet
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return None
+    if below is not None:
+        versions = versions.where(F.col(VERSION) < F.lit(below))
+    value = versions.agg(F.max(VERSION)).first()[0]
+    return None if value is None else int(value)
+
+
+def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
+    """The rows of one version (the newest when ``version`` is None), without the version column."""
+    v = latest_version(spark, root) if version is None else version
+    if v is None:
+        return None
+    return spark.read.parquet(root).where(F.col(VERSION) == F.lit(v)).drop(VERSION)
+
+
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write ``df`` as version ``version`` of the table at ``root``, replacing only that version."""
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{VERSION}={int(version)}")
+
+
+def merge_batch(
+    spark: SparkSession,
+    root: str,
+    batch: DataFrame,
+    batch_id: int,
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+) -> None:
+    """Merge one micro-batch into the versioned table at ``root``."""
+    previous = latest_version(spark, root, below=batch_id)
+    target = read_version(spark, root, previous) if previous is not None else None
+    write_version(merge(target, batch), root, batch_id)
