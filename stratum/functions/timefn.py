@@ -38,12 +38,63 @@ def parse_timestamp(col: Column | str) -> Column:
 
 def epoch_micros(col: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-free timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _c(col).cast("timestamp_ntz"))
+    return micros_between(F.lit(_EPOCH).cast("timestamp_ntz"), _c(col).cast("timestamp_ntz"))
+
+
+def _micros_of_day(ts: Column) -> Column:
+    """Microseconds since midnight, read from the wall-clock fields (no zone involved)."""
+    seconds = F.date_part(F.lit("SECOND"), ts)  # seconds with a six-digit fraction
+    return (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * 1_000_000 + (seconds * 1_000_000).cast("long")
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` of two zone-free timestamps.
+
+    Built from calendar days and wall-clock fields, so the session time zone and
+    its daylight-saving shifts never enter the result.
+    """
+    a, b = _c(start), _c(end)
+    days = F.datediff(F.to_date(b), F.to_date(a)).cast("long")
+    return days * 86_400_000_000 + _micros_of_day(b) - _micros_of_day(a)
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """Whole minutes from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("MINUTE", _c(start), _c(end))
+    us = micros_between(start, end)
+    whole = F.floor(F.abs(us) / F.lit(60_000_000)).cast("long")
+    return F.when(us < 0, -whole).otherwise(whole)
+
+
+def wall_clock_text(col: Column | str) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' of a zone-free timestamp, without the fraction."""
+    return F.substring(_c(col).cast("timestamp_ntz").cast("string"), 1, 19)
+
+
+def micros_text(col: Column | str) -> Column:
+    """The six-digit microsecond fraction of a zone-free timestamp."""
+    seconds = F.date_part(F.lit("SECOND"), _c(col).cast("timestamp_ntz"))
+    return F.lpad(F.pmod((seconds * 1_000_000).cast("long"), F.lit(1_000_000)).cast("string"), 6, "0")
+
+
+def compact_stamp(col: Column | str) -> Column:
+    """'yyyyMMdd_HHmmss_ffffff' of a zone-free timestamp."""
+    text = wall_clock_text(col)
+    return F.concat(
+        F.regexp_replace(F.substring(text, 1, 10), "-", ""),
+        F.lit("_"),
+        F.regexp_replace(F.substring(text, 12, 8), ":", ""),
+        F.lit("_"),
+        micros_text(col),
+    )
+
+
+def iso_text(col: Column | str) -> Column:
+    """ISO 8601 text ('T' separator), with the microsecond fraction only when non-zero."""
+    frac = micros_text(col)
+    return F.concat(
+        F.regexp_replace(wall_clock_text(col), " ", "T"),
+        F.when(frac == F.lit("000000"), F.lit("")).otherwise(F.concat(F.lit("."), frac)),
+    )
 
 
 def date_key(col: Column | str) -> Column:

@@ -617,16 +617,22 @@ def customer_rfm(customers: DataFrame, orders: DataFrame, as_of: dt.date = DEFAU
 
 
 def customer_cohorts(orders: DataFrame) -> DataFrame:
-    """Active customers per (first-order month, months since) and their running sum."""
-    valid = valid_orders(orders).select("customer_id", "order_id", "order_date")
-    firsts = valid.groupBy("customer_id").agg(month_start(F.min("order_date")).alias("cohort_month"))
-    order_month = month_start("order_date")
-    joined = valid.join(firsts, "customer_id")
+    """Active customers per (first-order month, months since) and their running sum.
+
+    Valid orders are first reduced to distinct (customer, month) pairs, combined in
+    each task before the shuffle, so a customer with a huge share of the orders
+    (guest checkouts, wholesale accounts) becomes a few dozen rows. The first month
+    per customer is then a window over those pairs only: at most one row per month.
+    """
+    pairs = valid_orders(orders).select("customer_id", month_start("order_date").alias("order_month")).distinct()
+    first = F.min("order_month").over(Window.partitionBy("customer_id"))
+    cohorts = pairs.withColumn("cohort_month", first)
     months = (
-        (F.year(order_month) - F.year("cohort_month")) * 12 + (F.month(order_month) - F.month("cohort_month"))
+        (F.year("order_month") - F.year("cohort_month")) * 12 + (F.month("order_month") - F.month("cohort_month"))
     ).cast("int")
-    grid = joined.groupBy("cohort_month", months.alias("months_since_first")).agg(
-        F.count_distinct("customer_id").alias("active_customers")
+    # (customer, month) pairs are distinct, so counting rows counts distinct customers.
+    grid = cohorts.groupBy("cohort_month", months.alias("months_since_first")).agg(
+        F.count(F.lit(1)).alias("active_customers")
     )
     # One row per (cohort, offset): the running sum spans a cohort's offsets only.
     w = (
