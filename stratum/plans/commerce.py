@@ -31,7 +31,7 @@ from stratum.functions import (
 from stratum.operators.joins import broadcast_if_small
 from stratum.operators.merge import merge_if_newer, replace_by_key, scd2_apply, upsert_latest
 from stratum.operators.numbering import ntile
-from stratum.sources import read_table
+from stratum.sources import read_table, register_view
 
 # Statuses that make an order invalid for sales marts (exact match).
 EXCLUDED_STATUSES = ("cancelled", "refunded", "failed")
@@ -400,9 +400,15 @@ def merge_products(history: DataFrame | None, bronze: DataFrame) -> DataFrame:
 
 
 def current_products(history: DataFrame) -> DataFrame:
+    """The open version of each product."""
     return history.where(F.col("is_current"))
 
 
+def register_current_products(history: DataFrame, name: str = "current_products") -> DataFrame:
+    """Expose the open versions as a named view, as SQL users query them."""
+    return register_view(current_products(history), name)
+
+
 # ---------------------------------------------------------------- gold marts
 
 

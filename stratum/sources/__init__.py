@@ -2,10 +2,13 @@
 
 from stratum.sources.tables import (
     ensure_layers,
+    ensure_table,
     read_table,
+    register_view,
     row_counts,
     scan_csv,
     scan_parquet,
+    scan_table,
     table_detail,
     write_append,
     write_overwrite,
@@ -13,10 +16,13 @@ from stratum.sources.tables import (
 
 __all__ = [
     "ensure_layers",
+    "ensure_table",
     "read_table",
+    "register_view",
     "row_counts",
     "scan_csv",
     "scan_parquet",
+    "scan_table",
     "table_detail",
     "write_append",
     "write_overwrite",

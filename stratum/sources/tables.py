@@ -110,3 +110,28 @@ def table_detail(spark: SparkSession, name: str, path: str) -> DataFrame:
         F.lit(len(df.columns)).alias("num_columns"),
         F.lit(schema_text).alias("schema"),
     )
+
+
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table or view by name."""
+    return spark.table(name)
+
+
+def ensure_table(spark: SparkSession, name: str, ddl_columns: str, path: str, partition_by: Iterable[str] = ()) -> bool:
+    """Declare a typed Parquet table at ``path`` if it does not exist; True when it was created.
+
+    ``ddl_columns`` is the column list in SQL DDL, for example
+    ``"id BIGINT, name STRING NOT NULL, created_at TIMESTAMP_NTZ DEFAULT current_timestamp()"``.
+    """
+    if spark.catalog.tableExists(name):
+        return False
+    parts = list(partition_by)
+    clause = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl_columns}) USING parquet{clause} LOCATION '{path}'")
+    return True
+
+
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` under ``name`` for SQL users (a temporary view of the session)."""
+    df.createOrReplaceTempView(name)
+    return df
