@@ -409,6 +409,24 @@ def register_current_products(history: DataFrame, name: str = "current_products"
     return register_view(current_products(history), name)
 
 
+def status_flow(bronze: DataFrame) -> DataFrame:
+    """Counts of status changes between consecutive landed versions of each order.
+
+    Versions of an order are ordered by landing time (ties: file name); each
+    version after the first gives one (from_status, to_status) transition, an
+    unchanged status included. An order has only a handful of versions, so the
+    window that pairs consecutive versions spans a few rows per order.
+    """
+    w = Window.partitionBy("order_id").orderBy(F.col(LANDED), F.col(SOURCE))
+    steps = bronze.select("order_id", "status", F.lag("status").over(w).alias("from_status"), F.row_number().over(w).alias("_pos"))
+    return (
+        steps.where(F.col("_pos") > 1)
+        .groupBy("from_status", F.col("status").alias("to_status"))
+        .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders"))
+        .orderBy(F.desc("transitions"), F.asc_nulls_first("from_status"), F.asc_nulls_first("to_status"))
+    )
+
+
 # ---------------------------------------------------------------- gold marts
 
 
@@ -796,5 +814,9 @@ def product_version_counts_check(spark: SparkSession, data_dir: str) -> DataFram
     return version_counts(product_history_table(spark, data_dir))
 
 
+def order_status_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return status_flow(backfill_bronze(spark, data_dir, "shop_orders"))
+
+
 def product_price_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_history(product_history_table(spark, data_dir))

@@ -418,3 +418,13 @@ COMMERCE_DAILY_JOB = _counts(
         "gold_customer_geography": GOLD_CUSTOMER_GEOGRAPHY,
     }
 )
+
+ORDER_STATUS_FLOW = """
+WITH versions AS (
+  SELECT order_id, status,
+         lag(status) OVER (PARTITION BY order_id ORDER BY landed_at, source_file) AS from_status,
+         row_number() OVER (PARTITION BY order_id ORDER BY landed_at, source_file) AS pos
+  FROM (SELECT * FROM shop_orders QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY landed_at) = 1)
+)
+SELECT from_status, status AS to_status, count(*) AS transitions, count(DISTINCT order_id) AS orders
+FROM versions WHERE pos > 1 GROUP BY 1, 2 ORDER BY transitions DESC"""

@@ -305,6 +305,24 @@ def airport_routes(joined: DataFrame, k: int = 10, marker: str = "Airport") -> D
     )
 
 
+def hourly_demand(joined: DataFrame) -> DataFrame:
+    """Trips, revenue, mean fare and mean duration per weekday (1 = Sunday) and pickup hour."""
+    pickup = F.col("tpep_pickup_datetime")
+    return (
+        joined.groupBy(F.dayofweek(pickup).alias("day_of_week"), F.hour(pickup).alias("pickup_hour"))
+        .agg(*_sums(), F.sum("trip_duration").alias("_dur_sum"), F.count("trip_duration").alias("_dur_n"))
+        .select(
+            "day_of_week",
+            "pickup_hour",
+            F.col("_n").alias("trip_count"),
+            _revenue().alias("total_revenue"),
+            _avg_fare().alias("avg_fare"),
+            mean_half_up(F.col("_dur_sum"), F.col("_dur_n"), 0, 1).alias("avg_duration_mins"),
+        )
+        .orderBy("day_of_week", "pickup_hour")
+    )
+
+
 def null_profile(joined: DataFrame) -> DataFrame:
     return joined.agg(
         F.count(F.lit(1)).alias("total_rows"),
@@ -514,6 +532,10 @@ def airport_routes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return airport_routes(load_enriched(spark, data_dir))
 
 
+def hourly_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly_demand(load_enriched(spark, data_dir))
+
+
 def null_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_profile(load_enriched(spark, data_dir))
 

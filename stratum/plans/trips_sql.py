@@ -221,3 +221,12 @@ TRIPS_BATCH_JOB = "\nUNION ALL\n".join(
         "trips_daily_summary": TRIPS_DAILY_SUMMARY,
     }.items()
 )
+
+TRIPS_HOURLY_DEMAND = (
+    _JOINED
+    + f"\nSELECT CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER) AS day_of_week,"
+    + f"\n  CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trip_count,"
+    + f"\n  {_REV} AS total_revenue, {_FARE} AS avg_fare,"
+    + f"\n  {_mean('sum(trip_duration)', 'count(trip_duration)', 0, 1)} AS avg_duration_mins"
+    + "\nFROM joined GROUP BY 1, 2 ORDER BY 1, 2"
+)

@@ -28,6 +28,7 @@ CASES = [
     (commerce.gold_customer_geography_mart, commerce_sql.GOLD_CUSTOMER_GEOGRAPHY),
     (commerce.customer_country_counts_report, commerce_sql.CUSTOMER_COUNTRY_COUNTS),
     (commerce.customer_key_uniqueness_check, commerce_sql.CUSTOMER_KEY_UNIQUENESS),
+    (commerce.order_status_flow_report, commerce_sql.ORDER_STATUS_FLOW),
 ]
 
 

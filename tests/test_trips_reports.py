@@ -30,6 +30,7 @@ CASES = [
     (trips.top_revenue_days_report, trips_sql.TRIPS_TOP_REVENUE_DAYS),
     (trips.busiest_days_report, trips_sql.TRIPS_BUSIEST_DAYS),
     (trips.overall_stats_report, trips_sql.TRIPS_OVERALL_STATS),
+    (trips.hourly_demand_report, trips_sql.TRIPS_HOURLY_DEMAND),
 ]
 
 
