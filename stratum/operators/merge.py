@@ -129,11 +129,17 @@ def replace_by_key(
     updated_col: str = "_updated_at",
 ) -> DataFrame:
     """All rows of a key in the latest run that has it replace all stored rows of
-    that key; keys absent from later runs keep their rows."""
+    that key; keys absent from later runs keep their rows.
+
+    One shuffle by key and a window per key. A key's rows are the rows it has in
+    each run (for order lines: the lines of one order naming one product), so a
+    window group stays small however the data grows, and the input is computed
+    once instead of once per side of a join.
+    """
     stacked = _stack(target, changes, [c for c in columns if c != updated_col], run_col, updated_col, [])
     stamp = F.struct(F.col(ORIGIN), F.col(RUN))
-    latest = stacked.groupBy(key).agg(F.max(stamp).alias("_latest"))
-    kept = stacked.join(latest, key).where(stamp == F.col("_latest"))
+    latest = F.max(stamp).over(Window.partitionBy(key))
+    kept = stacked.withColumn("_latest", latest).where(stamp == F.col("_latest"))
     return kept.select(*[c for c in columns if c != updated_col], F.col(RUN).alias(updated_col))
 
 

@@ -28,7 +28,6 @@ from stratum.functions import (
     ts_literal,
     units_to_double,
 )
-from stratum.operators.joins import broadcast_if_small
 from stratum.operators.merge import merge_if_newer, replace_by_key, scd2_apply, upsert_latest
 from stratum.operators.numbering import ntile
 from stratum.sources import read_table, register_view
@@ -245,10 +244,22 @@ BRONZE_PRODUCT_COLUMNS = [
 ]
 
 
+_TYPERS = {"shop_orders": typed_orders, "shop_customers": typed_customers, "shop_products": typed_products}
+
+
 def backfill_bronze(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Bronze rows of one landed table, each file stamped with its daily run."""
-    typer = {"shop_orders": typed_orders, "shop_customers": typed_customers, "shop_products": typed_products}[table]
-    return typer(daily_runs(one_row_per_file(read_table(spark, data_dir, table))))
+    """Bronze rows of one landed table (one per file), each stamped with its daily run."""
+    return _TYPERS[table](daily_runs(one_row_per_file(read_table(spark, data_dir, table))))
+
+
+def backfill_changes(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Typed landed rows stamped with their daily run, for the silver merges.
+
+    Copies of one file are not removed first: they are identical, so the merges'
+    per-run choice of one row per key collapses them, and the extra shuffle that
+    de-duplication by file would cost is saved.
+    """
+    return _TYPERS[table](daily_runs(read_table(spark, data_dir, table)))
 
 
 # ---------------------------------------------------------------- silver
@@ -480,10 +491,16 @@ def sales_by_country(orders: DataFrame) -> DataFrame:
 
 
 def _with_current_products(items: DataFrame, history: DataFrame) -> DataFrame:
+    """Items with the current category and price of their product.
+
+    The product dimension grows with the catalogue, so no broadcast is forced:
+    the planner broadcasts it only when its measured size is under the broadcast
+    threshold (AQE re-checks at run time) and otherwise joins by shuffle.
+    """
     cur = current_products(history).select(
         "product_id", F.col("category_name"), F.col("price").alias("current_price")
     )
-    return items.join(broadcast_if_small(cur), "product_id", "left")
+    return items.join(cur, "product_id", "left")
 
 
 def product_performance(items: DataFrame, history: DataFrame) -> DataFrame:
@@ -735,19 +752,19 @@ def price_history(history: DataFrame, k: int = 20) -> DataFrame:
 
 
 def silver_customers_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge_customers(None, backfill_bronze(spark, data_dir, "shop_customers"))
+    return merge_customers(None, backfill_changes(spark, data_dir, "shop_customers"))
 
 
 def silver_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge_orders(None, backfill_bronze(spark, data_dir, "shop_orders"))
+    return merge_orders(None, backfill_changes(spark, data_dir, "shop_orders"))
 
 
 def silver_order_items_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge_items(None, backfill_bronze(spark, data_dir, "shop_orders"))
+    return merge_items(None, backfill_changes(spark, data_dir, "shop_orders"))
 
 
 def product_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge_products(None, backfill_bronze(spark, data_dir, "shop_products"))
+    return merge_products(None, backfill_changes(spark, data_dir, "shop_products"))
 
 
 def current_products_view(spark: SparkSession, data_dir: str) -> DataFrame:
