@@ -33,18 +33,15 @@ FIRST_FILES = 10
 # ---------------------------------------------------------------- landing inventory
 
 
-def landing_inventory(spark: SparkSession, data_dir: str, entities: dict[str, str] = ENTITIES, first_n: int = FIRST_FILES) -> DataFrame:
-    """Per entity: number of landed files and the ``first_n`` smallest file names; plus an ``all`` row.
+def file_inventory(spark: SparkSession, files: DataFrame, entities: list[str], first_n: int = FIRST_FILES) -> DataFrame:
+    """Per entity: number of distinct files and the ``first_n`` smallest names; plus an ``all`` row.
 
-    The first names come from a ``row_number() <= n`` filter, which Spark runs as
-    a partial top-n in every task before the shuffle, so an entity with most of
-    the files costs no more than n rows per task.
+    ``files`` has columns (entity, source_file). The first names come from a
+    ``row_number() <= n`` filter, which Spark runs as a partial top-n in every task
+    before the shuffle, so an entity holding most of the files costs no more than
+    n rows per task; the counts are a plain aggregate.
     """
-    files = None
-    for entity, table in entities.items():
-        part = read_table(spark, data_dir, table).select(F.lit(entity).alias("entity"), F.col("source_file"))
-        files = part if files is None else files.unionByName(part)
-    distinct_files = files.where(F.col("source_file").isNotNull()).distinct()
+    distinct_files = files.where(F.col("source_file").isNotNull()).select("entity", "source_file").distinct()
     counts = distinct_files.groupBy("entity").agg(F.count(F.lit(1)).alias("file_count"))
     w = Window.partitionBy("entity").orderBy("source_file")
     firsts = (
@@ -65,31 +62,35 @@ def landing_inventory(spark: SparkSession, data_dir: str, entities: dict[str, st
     return per_entity.unionByName(total)
 
 
+def landing_inventory(spark: SparkSession, data_dir: str, entities: dict[str, str] = ENTITIES, first_n: int = FIRST_FILES) -> DataFrame:
+    """Inventory of landed tables: each distinct ``source_file`` value is one landed file."""
+    files = None
+    for entity, table in entities.items():
+        part = read_table(spark, data_dir, table).select(F.lit(entity).alias("entity"), F.col("source_file"))
+        files = part if files is None else files.unionByName(part)
+    return file_inventory(spark, files, list(entities), first_n)
+
+
 def folder_inventory(spark: SparkSession, landing_root: str, entities: list[str], first_n: int = FIRST_FILES) -> DataFrame:
-    """The same inventory for real landing folders (``<root>/<entity>/...``): file
-    listing through the ``binaryFile`` source, reading paths and sizes, never content."""
-    parts = []
+    """The same inventory for landing folders (``<root>/<entity>/...``), listed through the
+    ``binaryFile`` source: only paths are read, never file content. A missing folder counts 0."""
+    files = None
     for entity in entities:
-        listing = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(f"{landing_root.rstrip('/')}/{entity}")
-            .select(F.lit(entity).alias("entity"), F.col("path").alias("source_file"), "length")
-        )
-        parts.append(listing)
-    files = parts[0]
-    for p in parts[1:]:
-        files = files.unionByName(p)
-    w = Window.partitionBy("entity").orderBy("source_file")
-    return (
-        files.withColumn("_rn", F.row_number().over(w))
-        .groupBy("entity")
-        .agg(
-            F.count(F.lit(1)).alias("file_count"),
-            F.sum("length").alias("total_bytes"),
-            F.array_sort(F.collect_list(F.when(F.col("_rn") <= first_n, F.col("source_file")))).alias("first_files"),
-        )
-    )
+        try:
+            listing = (
+                spark.read.format("binaryFile")
+                .option("recursiveFileLookup", "true")
+                .load(f"{landing_root.rstrip('/')}/{entity}")
+                .select(F.lit(entity).alias("entity"), F.col("path").alias("source_file"))
+            )
+        except Exception as exc:  # an entity without a landing folder has no files
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            continue
+        files = listing if files is None else files.unionByName(listing)
+    if files is None:
+        files = spark.createDataFrame([], "entity string, source_file string")
+    return file_inventory(spark, files, entities, first_n)
 
 
 # ---------------------------------------------------------------- bronze

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -96,3 +97,22 @@ def test_ingest_with_evolution_keeps_rows_and_adds_column(spark, sf_dir):
     orders.withColumn("total", F.lit(1.5)).coalesce(1).write.mode("append").parquet(landing)
     with pytest.raises(SchemaConflict):
         ingest_with_evolution(spark, landing, transform, dedupe_on=["_source_file"], **kw)
+
+
+def test_folder_inventory_lists_paths_only(spark, tmp_dir):
+    root = f"{tmp_dir}/landing"
+    for entity, n in (("orders", 12), ("customers", 3)):
+        os.makedirs(f"{root}/{entity}", exist_ok=True)
+        for i in range(n):
+            with open(f"{root}/{entity}/rec_{i:03d}.json", "w") as fh:
+                fh.write("{}")
+    got = {r["entity"]: r for r in commerce_job.folder_inventory(spark, root, ["orders", "customers", "products"]).collect()}
+    assert (got["orders"]["file_count"], got["customers"]["file_count"], got["products"]["file_count"]) == (12, 3, 0)
+    assert got["all"]["file_count"] == 15
+    assert [p.rsplit("/", 1)[1] for p in got["orders"]["first_files"]] == [f"rec_{i:03d}.json" for i in range(10)]
+
+
+def test_inventory_top_n_is_partial_before_the_shuffle(spark, sf_dir):
+    from tests.plans import plan_text
+
+    assert "WindowGroupLimit" in plan_text(commerce_job.landing_inventory(spark, sf_dir))
