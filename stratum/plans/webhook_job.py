@@ -20,7 +20,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from stratum.operators.joins import broadcast_if_small
 from stratum.plans import webhooks
 from stratum.sources import write_overwrite
 from stratum.streaming.ingest import drain_to_table, landed_stream
@@ -35,7 +37,8 @@ def _land(spark: SparkSession, requests_folder: str, file_glob: str | None, base
 
 
 def _bronze(spark: SparkSession, base: str) -> None:
-    landed = spark.readStream.format("json").schema(webhooks.ENVELOPE_SCHEMA.add("prefix", "string")).load(f"{base}/landing")
+    schema = T.StructType([*webhooks.ENVELOPE_SCHEMA.fields, T.StructField("prefix", T.StringType())])
+    landed = spark.readStream.format("json").schema(schema).load(f"{base}/landing")
     orders = landed.where(F.col("prefix") == F.lit(webhooks.PREFIXES["order"])).drop("prefix")
     now = F.current_timestamp().cast("timestamp_ntz")
     bronze = orders.select(
@@ -55,14 +58,21 @@ def _silver(spark: SparkSession, base: str) -> None:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        firsts = webhooks.first_events(webhooks.order_headers(batch))
+        firsts = webhooks.first_events(webhooks.order_headers(batch)).persist()
         try:
-            seen = spark.read.parquet(orders_path).select("order_id")
-            firsts = firsts.join(seen, "order_id", "left_anti")
+            stored = spark.read.parquet(orders_path).select("order_id")
         except Exception as exc:  # first batch: no orders stored yet
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
+            stored = None
+        if stored is not None:
+            # Only this batch's keys travel: they are broadcast (after a size check) to
+            # probe the stored ids in place, so the stored table is scanned, not shuffled.
+            keys = broadcast_if_small(firsts.select("order_id"))
+            already = stored.join(keys, "order_id", "left_semi")
+            firsts = firsts.join(already, "order_id", "left_anti")
         firsts.write.mode("append").parquet(orders_path)
+        firsts.unpersist()
 
     query = (
         bronze.writeStream.foreachBatch(each_batch)

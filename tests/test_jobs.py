@@ -116,3 +116,23 @@ def test_inventory_top_n_is_partial_before_the_shuffle(spark, sf_dir):
     from tests.plans import plan_text
 
     assert "WindowGroupLimit" in plan_text(commerce_job.landing_inventory(spark, sf_dir))
+
+
+def test_webhook_order_keeps_first_state_across_runs(spark, tmp_dir):
+    # Made-up webhook requests for the test: an order created in run 1, then updated in run 2
+    # by an event stamped earlier than the stored one; the stored first state must stay.
+    import json
+
+    landing = f"{tmp_dir}/requests"
+    wh = f"{tmp_dir}/wh"
+    schema = "request_id long, headers map<string,string>, body string, received_at timestamp_ntz"
+    t1, t0 = dt.datetime(2025, 3, 2), dt.datetime(2025, 3, 1)
+    created = json.dumps({"id": 5, "status": "processing", "total": "9.00", "line_items": []})
+    cancelled = json.dumps({"id": 5, "status": "cancelled", "total": "9.00", "line_items": []})
+    spark.createDataFrame([(1, {"x-wc-webhook-topic": "order.created"}, created, t1)], schema).write.mode("append").parquet(landing)
+    webhook_job.run_webhook_job(spark, landing, wh)
+    spark.createDataFrame([(2, {"x-wc-webhook-topic": "order.updated"}, cancelled, t0)], schema).write.mode("append").parquet(landing)
+    counts = {r["table_name"]: r["row_count"] for r in webhook_job.run_webhook_job(spark, landing, wh).collect()}
+    orders = spark.read.parquet(f"{wh}/silver_orders").collect()
+    assert [(o["order_id"], o["status"]) for o in orders] == [("5", "processing")]
+    assert counts["webhook_bronze"] == 2 and counts["webhook_orders"] == 1
