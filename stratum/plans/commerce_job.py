@@ -228,23 +228,34 @@ def rebuild_gold(spark: SparkSession, warehouse: str, roots: dict[str, str], as_
 
 def run_daily_job(
     spark: SparkSession,
-    landing: str,
+    landing: str | dict[str, str],
     warehouse: str,
     as_of: dt.date = commerce.DEFAULT_AS_OF,
     now: dt.datetime | None = None,
-    file_globs: dict[str, str] | None = None,
 ) -> DataFrame:
     """Landing inventory -> bronze -> silver -> gold; returns (table_name, row_count).
 
-    ``landing`` holds the landed files; ``file_globs`` narrows each entity to its
-    files when entities share one folder.
+    ``landing`` is either one folder holding ``shop_orders.parquet``,
+    ``shop_customers.parquet`` and ``shop_products.parquet``, or a mapping from
+    entity (orders, customers, products) to a folder of that entity's landed files.
     """
     base = warehouse.rstrip("/")
-    globs = file_globs or {e: f"{t}.parquet" for e, t in ENTITIES.items()}
-    write_overwrite(landing_inventory(spark, landing), f"{base}/ops/landing_inventory")
+    if isinstance(landing, dict):
+        folders = dict(landing)
+        globs: dict[str, str | None] = {e: None for e in ENTITIES}
+        files = None
+        for entity, folder in folders.items():
+            part = spark.read.parquet(folder).select(F.lit(entity).alias("entity"), F.col("source_file"))
+            files = part if files is None else files.unionByName(part)
+        inventory = file_inventory(spark, files, list(ENTITIES))
+    else:
+        folders = {e: landing for e in ENTITIES}
+        globs = {e: f"{t}.parquet" for e, t in ENTITIES.items()}
+        inventory = landing_inventory(spark, landing)
+    write_overwrite(inventory, f"{base}/ops/landing_inventory")
     bronze_paths = {}
     for entity in ("orders", "customers", "products"):
-        bronze_paths[entity] = ingest_bronze(spark, landing, entity, base, now, globs.get(entity))
+        bronze_paths[entity] = ingest_bronze(spark, folders[entity], entity, base, now, globs[entity])
     roots = merge_silver(spark, base)
     gold = rebuild_gold(spark, base, roots, as_of)
 

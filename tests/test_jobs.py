@@ -136,3 +136,24 @@ def test_webhook_order_keeps_first_state_across_runs(spark, tmp_dir):
     orders = spark.read.parquet(f"{wh}/silver_orders").collect()
     assert [(o["order_id"], o["status"]) for o in orders] == [("5", "processing")]
     assert counts["webhook_bronze"] == 2 and counts["webhook_orders"] == 1
+
+
+def test_daily_job_in_two_landings_equals_one_pass(spark, sf_dir, tmp_dir):
+    """Land the files that arrived before a cut, run; land the rest, run again."""
+    cut = dt.datetime(2025, 9, 1)
+    folders = {e: f"{tmp_dir}/landing/{e}" for e in ("orders", "customers", "products")}
+    tables = {"orders": "shop_orders", "customers": "shop_customers", "products": "shop_products"}
+    wh = f"{tmp_dir}/wh"
+    for step in (F.col("landed_at") < F.lit(cut), F.col("landed_at") >= F.lit(cut)):
+        for entity, table in tables.items():
+            spark.read.parquet(f"{sf_dir}/{table}.parquet").where(step).write.mode("append").parquet(folders[entity])
+        commerce_job.run_daily_job(spark, folders, wh)
+    expected = {
+        "customers": commerce.silver_customers_table(spark, sf_dir),
+        "orders": commerce.silver_orders_table(spark, sf_dir),
+        "order_items": commerce.silver_order_items_table(spark, sf_dir),
+        "products": commerce.product_history_table(spark, sf_dir),
+    }
+    for name, want in expected.items():
+        got = commerce_job.current_silver(spark, f"{wh}/silver/{name}").select(*want.columns)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str), name
