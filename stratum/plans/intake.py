@@ -272,7 +272,9 @@ def contact_validate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from stratum.session import new_work_dir
 
-    return run_contact_intake(spark, read_table(spark, data_dir, "contact_submissions"), new_work_dir(spark, "contacts"))
+    work = new_work_dir(spark, "contacts")
+    table = "contacts_" + work.rstrip("/").rsplit("-", 1)[-1]
+    return run_contact_intake(spark, read_table(spark, data_dir, "contact_submissions"), work, table=table)
 
 
 def sale_validate_report(spark: SparkSession, data_dir: str) -> DataFrame:

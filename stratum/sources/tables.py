@@ -135,3 +135,26 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` under ``name`` for SQL users (a temporary view of the session)."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def describe_table(spark: SparkSession, name: str) -> DataFrame:
+    """Columns, types and storage properties of a catalog table (``DESCRIBE TABLE EXTENDED``)."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+
+
+def set_column_default(spark: SparkSession, table: str, column: str, expression: str) -> None:
+    """Give a column a default, used when an INSERT omits it (for example ``current_timestamp()``)."""
+    spark.sql(f"ALTER TABLE {table} ALTER COLUMN {column} SET DEFAULT {expression}")
+
+
+def insert_rows(df: DataFrame, table: str) -> None:
+    """Append ``df`` to a catalog table by column name; columns ``df`` lacks take their defaults.
+
+    Runs ``INSERT INTO table (cols) SELECT cols FROM <view>`` so a subset of the
+    table's columns can be given, as a form submission does.
+    """
+    view = f"_insert_{abs(hash((table, tuple(df.columns)))):x}"
+    df.createOrReplaceTempView(view)
+    cols = ", ".join(f"`{c}`" for c in df.columns)
+    df.sparkSession.sql(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {view}")
+    df.sparkSession.catalog.dropTempView(view)

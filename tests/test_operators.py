@@ -100,3 +100,16 @@ def test_catalog_helpers(spark, tmp_dir):
     register_view(spark.range(3), "stratum_three")
     assert spark.sql("select count(*) from stratum_three").first()[0] == 3
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_insert_with_default_and_describe(spark, tmp_dir):
+    from stratum.sources import describe_table, insert_rows, set_column_default
+
+    name = "stratum_test_defaults"
+    ensure_table(spark, name, "id BIGINT, note STRING NOT NULL, created_at TIMESTAMP_NTZ", f"{tmp_dir}/defaults")
+    set_column_default(spark, name, "created_at", "TIMESTAMP_NTZ'2025-01-01 00:00:00'")
+    insert_rows(spark.createDataFrame([(1, "hi")], "id long, note string"), name)
+    row = scan_table(spark, name).first()
+    assert (row["id"], row["note"], row["created_at"]) == (1, "hi", dt.datetime(2025, 1, 1))
+    assert "note" in {r["col_name"] for r in describe_table(spark, name).collect()}
+    spark.sql(f"DROP TABLE {name}")
