@@ -54,10 +54,6 @@ def _stack(
     return tg.unionByName(ch)
 
 
-def _unpack(df: DataFrame, struct_col: str, names: Sequence[str]) -> list[Column]:
-    return [F.col(f"{struct_col}.{n}").alias(n) for n in names]
-
-
 def merge_if_newer(
     target: DataFrame | None,
     changes: DataFrame,
@@ -170,7 +166,7 @@ def scd2_apply(
     per-run reduction a key has at most one row per run, so the window that
     compares consecutive versions spans a bounded number of rows per key.
     """
-    biz = [c for c in columns]
+    biz = list(columns)
     order_cols = ([F.col(version)] if version else []) + [F.col(t) for t in ties]
     per_run = changes.select(*biz, F.col(run_col).cast("timestamp_ntz").alias(RUN), *[F.col(t) for t in ties], *(
         [F.col(version)] if version and version not in biz else []

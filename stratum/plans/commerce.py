@@ -445,7 +445,7 @@ def valid_orders(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("status").isNotNull() & ~F.col("status").isin(*EXCLUDED_STATUSES))
 
 
-def _order_measures(distinct_orders: bool = False) -> list[Column]:
+def _order_measures() -> list[Column]:
     # order_id is unique in silver orders, so a plain count equals the distinct count.
     return [
         F.count("order_id").alias("total_orders"),
@@ -538,14 +538,18 @@ def sales_by_category(items: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def _cents(amount: Column) -> Column:
+    """A two-place decimal amount as whole cents."""
+    return (amount * 100).cast("long")
+
+
 def monthly_trends(orders: DataFrame) -> DataFrame:
     monthly = valid_orders(orders).groupBy(month_start("order_date").alias("month")).agg(*_order_measures())
     # One row per month: the window orders a handful of rows, not orders.
     w = Window.orderBy(F.asc_nulls_first("month"))
     prev = F.lag("gross_revenue").over(w)
     change = (F.col("gross_revenue") - prev).cast("decimal(21,2)")
-    cents = lambda c: (c * 100).cast("long")
-    pct = units_to_double(half_up_ratio(cents(F.col("gross_revenue") - prev) * F.lit(10000), cents(prev)), 2)
+    pct = units_to_double(half_up_ratio(_cents(F.col("gross_revenue") - prev) * F.lit(10000), _cents(prev)), 2)
     return monthly.select(
         "month",
         "total_orders",

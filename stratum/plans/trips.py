@@ -188,7 +188,7 @@ def load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_summary(load_enriched(spark, data_dir))
 
 
-def _sums(prefix: str = "") -> list:
+def _sums() -> list:
     return [
         F.count(F.lit(1)).alias("_n"),
         F.sum(to_cents("fare_amount")).alias("_fare_sum"),

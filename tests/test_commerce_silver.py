@@ -53,7 +53,6 @@ def test_silver_orders_and_items_equal_run_by_run(spark, shop_dir):
 def test_product_history_equals_run_by_run(spark, shop_dir):
     expected = brute.silver_products(shop_dir)
     hist = commerce.product_history_table(spark, shop_dir).collect()
-    key = lambda r: (r["product_id"], r["effective_date"] or dt.datetime.min, r["_updated_at"])
     got = sorted(
         ((r["product_id"], r["price"], r["stock_quantity"], r["effective_date"], r["end_date"], r["is_current"],
           r["_updated_at"], r["category_name"]) for r in hist),
@@ -65,7 +64,6 @@ def test_product_history_equals_run_by_run(spark, shop_dir):
         key=lambda t: (t[0], str(t[3]), str(t[6])),
     )
     assert got == want
-    del key
 
 
 def test_product_keys_unique_and_increasing_with_runs(spark, shop_dir):

@@ -128,7 +128,9 @@ def _order(oid, status, lines, landed, file, date="2025-03-01T10:00:00", total="
 
 
 def test_resend_keeps_removed_line_and_two_lines_of_one_product(spark):
-    line = lambda pid, q, p: (pid, f"P{pid}", q, p, f"S{pid}")
+    def line(pid, quantity, price):
+        return (pid, f"P{pid}", quantity, price, f"S{pid}")
+
     rows = [
         _order("9", "pending", [line("1", 1, "10.00"), line("2", 1, "5.00"), line("2", 2, "5.00")], D(2025, 3, 1, 9), "o9_0"),
         _order("9", "completed", [line("2", 3, "5.00")], D(2025, 3, 5, 9), "o9_1"),
