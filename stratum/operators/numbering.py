@@ -42,9 +42,11 @@ def number_rows(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     cols = _order_cols(order)
-    ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    # Without an explicit count, adaptive execution sizes the range partitions from the
+    # data and may merge neighbouring ranges, which keeps the global order intact.
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    ordered = ranged.sortWithinPartitions(*cols).checkpoint(eager=True)
     placed = ordered.withColumn("__nr_pid", F.spark_partition_id()).withColumn("__nr_mono", F.monotonically_increasing_id())
     # One row per partition: bounded by the partition count, safe to broadcast.
     counts = placed.groupBy("__nr_pid").agg(F.count(F.lit(1)).alias("__nr_cnt"))
