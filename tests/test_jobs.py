@@ -157,3 +157,31 @@ def test_daily_job_in_two_landings_equals_one_pass(spark, sf_dir, tmp_dir):
     for name, want in expected.items():
         got = commerce_job.current_silver(spark, f"{wh}/silver/{name}").select(*want.columns)
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str), name
+
+
+def test_replayed_batch_rewrites_the_same_version(spark, sf_dir, tmp_dir):
+    from stratum.streaming.versioned import latest_version, merge_batch, read_version
+
+    root = f"{tmp_dir}/silver_customers"
+    bronze = commerce.backfill_bronze(spark, sf_dir, "shop_customers")
+    early = bronze.where(F.col("_ingest_timestamp") < F.lit(dt.datetime(2025, 6, 1)))
+    late = bronze.where(F.col("_ingest_timestamp") >= F.lit(dt.datetime(2025, 6, 1)))
+
+    def merge(target, batch):
+        return commerce.merge_customers(target.drop("_is_current") if target is not None else None, batch)
+
+    merge_batch(spark, root, early, 0, merge)
+    merge_batch(spark, root, late, 1, merge)
+    first = sorted(map(tuple, read_version(spark, root).collect()), key=str)
+    merge_batch(spark, root, late, 1, merge)  # the same batch id again, as after a failure
+    assert latest_version(spark, root) == 1
+    assert sorted(map(tuple, read_version(spark, root).collect()), key=str) == first
+
+
+def test_trip_job_creates_layers_and_reruns_to_the_same_tables(spark, sf_dir, tmp_dir):
+    first = sorted(trips.run_batch_job(spark, sf_dir, f"{tmp_dir}/wh", namespace_prefix="tripstest").collect())
+    schemas = {r[0] for r in spark.sql("SHOW SCHEMAS").collect()}
+    assert {"tripstest_bronze", "tripstest_silver", "tripstest_gold"} <= schemas
+    assert spark.table("tripstest_gold.daily_trip_summary").count() == dict(first)["trips_daily_summary"]
+    again = sorted(trips.run_batch_job(spark, sf_dir, f"{tmp_dir}/wh", namespace_prefix="tripstest").collect())
+    assert first == again
