@@ -247,3 +247,21 @@ def test_cohort_gap_months_have_no_row(spark):
         key=lambda t: (t[0] is not None, t[0]),
     )
     assert got == [(None, 1, 1), (0, 1, 2), (2, 1, 3)]
+
+
+def test_invalid_statuses_leave_sales_marts_but_count_for_products(spark):
+    orders = _silver_orders(
+        spark,
+        [("1", "a", D(2025, 5, 1), "completed", Decimal("10.00"), "AU", 1),
+         ("2", "b", D(2025, 5, 1), "cancelled", Decimal("20.00"), "AU", 1),
+         ("3", "c", D(2025, 5, 1), None, Decimal("30.00"), "AU", 1)],
+    )
+    daily = commerce.daily_sales(orders).collect()
+    assert [(r["total_orders"], r["gross_revenue"]) for r in daily] == [(1, Decimal("10.00"))]
+    items = spark.createDataFrame(
+        [(o, "p1", "Mug", 1, Decimal("10.00"), Decimal("10.00")) for o in ("1", "2", "3")],
+        "order_id string, product_id string, product_name string, quantity int, unit_price decimal(10,2), line_total decimal(10,2)",
+    )
+    history = spark.createDataFrame([("p1", "Kitchen", Decimal("10.00"), True)], "product_id string, category_name string, price decimal(10,2), is_current boolean")
+    perf = commerce.product_performance(items, history).first()
+    assert (perf["order_count"], perf["total_revenue"], perf["avg_selling_price"]) == (3, Decimal("30.00"), Decimal("10.000000"))
