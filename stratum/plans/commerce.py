@@ -165,6 +165,7 @@ def _present(df: DataFrame, names: list[str]) -> list[Column]:
 
 
 def typed_customers(landed: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Bronze shape of landed customers: typed times, plus audit columns."""
     return landed.select(
         "customer_id",
         "email",
@@ -180,6 +181,7 @@ def typed_customers(landed: DataFrame, now: dt.datetime | None = None) -> DataFr
 
 
 def typed_products(landed: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Bronze shape of landed products: money as DECIMAL(10,2) ('' gives NULL), typed times, audit columns."""
     return landed.select(
         "product_id",
         "name",
@@ -309,6 +311,7 @@ def merge_customers(target: DataFrame | None, bronze: DataFrame) -> DataFrame:
 
 
 def order_changes(bronze: DataFrame) -> DataFrame:
+    """Bronze orders flattened to the silver header shape; keeps the lines, run time and tie columns for the merges."""
     b = F.col("billing_address")
     return bronze.select(
         "order_id",
@@ -373,6 +376,7 @@ def merge_items(target: DataFrame | None, bronze: DataFrame) -> DataFrame:
 
 
 def product_changes(bronze: DataFrame) -> DataFrame:
+    """Bronze products in the version shape: first category as id and name, modification time as effective date."""
     first = F.get(F.col("categories"), 0)
     return bronze.select(
         "product_id",
@@ -442,6 +446,7 @@ def status_flow(bronze: DataFrame) -> DataFrame:
 
 
 def valid_orders(orders: DataFrame) -> DataFrame:
+    """Orders that count as sales: status known and not cancelled, refunded or failed."""
     return orders.where(F.col("status").isNotNull() & ~F.col("status").isin(*EXCLUDED_STATUSES))
 
 
@@ -456,6 +461,7 @@ def _order_measures() -> list[Column]:
 
 
 def daily_sales(orders: DataFrame) -> DataFrame:
+    """Per order date over valid orders: orders, distinct customers, revenue, mean order value and lines sold."""
     return (
         valid_orders(orders)
         .groupBy(F.to_date("order_date").alias("sale_date"))
@@ -482,6 +488,7 @@ def daily_sales_approx(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def sales_by_country(orders: DataFrame) -> DataFrame:
+    """Per billing country over valid orders: order measures and first and last order dates."""
     return (
         valid_orders(orders)
         .groupBy(F.col("billing_country").alias("country"))
@@ -504,6 +511,7 @@ def _with_current_products(items: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def product_performance(items: DataFrame, history: DataFrame) -> DataFrame:
+    """Per item product, item name and current category and price, over all statuses: distinct orders, units, revenue and mean unit price."""
     joined = _with_current_products(items, history)
     return (
         joined.groupBy("product_id", "product_name", "category_name", "current_price")
@@ -518,6 +526,7 @@ def product_performance(items: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def sales_by_category(items: DataFrame, history: DataFrame) -> DataFrame:
+    """Per raw current category (NULL shown as 'Unknown', so a real 'Unknown' gives a second row), over all statuses."""
     joined = _with_current_products(items, history)
     return (
         joined.groupBy("category_name")
@@ -544,6 +553,7 @@ def _cents(amount: Column) -> Column:
 
 
 def monthly_trends(orders: DataFrame) -> DataFrame:
+    """Per month over valid orders: order measures and the change from the previous month that had sales (percent NULL when that month's revenue is zero)."""
     monthly = valid_orders(orders).groupBy(month_start("order_date").alias("month")).agg(*_order_measures())
     # One row per month: the window orders a handful of rows, not orders.
     w = Window.orderBy(F.asc_nulls_first("month"))
@@ -572,6 +582,7 @@ def _per_customer(orders: DataFrame) -> DataFrame:
 
 
 def customer_status(days_since_last: Column) -> Column:
+    """Activity band from days since the last valid order: Active, At Risk, Dormant, else Churned."""
     return first_match(
         [(days_since_last <= 30, "Active"), (days_since_last <= 90, "At Risk"), (days_since_last <= 180, "Dormant")],
         "Churned",
@@ -608,6 +619,7 @@ def customer_ltv(customers: DataFrame, orders: DataFrame, as_of: dt.date = DEFAU
 
 
 def rfm_segment(r: Column, f: Column, m: Column) -> Column:
+    """Segment from the three scores; the first matching rule wins."""
     return first_match(
         [
             ((r >= 4) & (f >= 4) & (m >= 4), "Champions"),
@@ -691,6 +703,7 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
 
 
 def customer_geography(customers: DataFrame) -> DataFrame:
+    """Per billing country, state and city: customers and current customers."""
     return (
         customers.groupBy(
             F.col("billing_country").alias("country"), F.col("billing_state").alias("state"), F.col("billing_city").alias("city")
@@ -704,6 +717,7 @@ def customer_geography(customers: DataFrame) -> DataFrame:
 
 
 def segment_summary(rfm: DataFrame) -> DataFrame:
+    """Customers and spend per RFM segment."""
     return (
         rfm.groupBy("customer_segment")
         .agg(F.count(F.lit(1)).alias("customer_count"), F.sum("total_spend").alias("total_revenue"))
@@ -712,6 +726,7 @@ def segment_summary(rfm: DataFrame) -> DataFrame:
 
 
 def order_status_summary(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per status, every status included."""
     return (
         orders.groupBy("status")
         .agg(F.count(F.lit(1)).alias("order_count"), F.sum("total").alias("total_revenue"))
@@ -720,6 +735,7 @@ def order_status_summary(orders: DataFrame) -> DataFrame:
 
 
 def customer_country_counts(customers: DataFrame) -> DataFrame:
+    """Customers per billing country."""
     return customers.groupBy("billing_country").count().orderBy(F.desc("count"), F.asc_nulls_last("billing_country"))
 
 
@@ -732,6 +748,7 @@ def key_uniqueness(df: DataFrame, key: str) -> DataFrame:
 
 
 def version_counts(history: DataFrame) -> DataFrame:
+    """One row: all, current and closed product versions."""
     return history.agg(
         F.count(F.lit(1)).alias("total_versions"),
         F.count_if(F.col("is_current")).alias("current_versions"),
@@ -740,6 +757,7 @@ def version_counts(history: DataFrame) -> DataFrame:
 
 
 def price_history(history: DataFrame, k: int = 20) -> DataFrame:
+    """The first ``k`` versions in product, effective-date order, to inspect price changes."""
     return (
         history.select("product_id", "name", "price", "stock_quantity", "effective_date", "end_date", "is_current")
         .orderBy(

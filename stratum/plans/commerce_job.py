@@ -193,6 +193,7 @@ def merge_silver(spark: SparkSession, warehouse: str) -> dict[str, str]:
 
 
 def current_silver(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of a versioned silver table."""
     out = read_version(spark, root)
     if out is None:
         raise RuntimeError(f"no version of {root} has been written")
@@ -203,6 +204,7 @@ def current_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_gold(spark: SparkSession, warehouse: str, roots: dict[str, str], as_of: dt.date) -> dict[str, str]:
+    """Rebuild the nine marts from the newest silver versions; returns their paths."""
     base = warehouse.rstrip("/")
     customers = current_silver(spark, roots["silver_customers"])
     orders = current_silver(spark, roots["silver_orders"])

@@ -47,6 +47,7 @@ def first_failure(rules: list[tuple[Column, str]]) -> Column:
 
 
 def judged(df: DataFrame, reason: Column) -> DataFrame:
+    """Add ``reason`` (first broken rule, NULL when none) and ``accepted``."""
     return df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
 
@@ -54,6 +55,7 @@ def judged(df: DataFrame, reason: Column) -> DataFrame:
 
 
 def contact_reason() -> Column:
+    """First broken contact-form rule: name, e-mail present, e-mail well formed, message."""
     return first_failure(
         [
             (is_blank("full_name"), CONTACT_RULES_TEXT[0]),
@@ -65,6 +67,7 @@ def contact_reason() -> Column:
 
 
 def contact_validate(submissions: DataFrame) -> DataFrame:
+    """Accepted flag and reason per contact post."""
     return judged(submissions, contact_reason()).select("submission_id", "accepted", "reason")
 
 
@@ -121,6 +124,7 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def sale_reason() -> Column:
+    """First broken sale-form rule: names, birth date present and a real yyyy-MM-dd date, suburb, state, model, colour, positive base price."""
     dob = F.col("DOB")
     real_date = dob.rlike(ISO_DATE) & dob.try_cast("date").isNotNull()
     price = F.col("BasePrice")
@@ -140,10 +144,12 @@ def sale_reason() -> Column:
 
 
 def sale_validate(submissions: DataFrame) -> DataFrame:
+    """Accepted flag and reason per sale post."""
     return judged(submissions, sale_reason()).select("submission_id", "accepted", "reason")
 
 
 def accepted_sales(submissions: DataFrame) -> DataFrame:
+    """Sale posts that break no rule."""
     return judged(submissions, sale_reason()).where(F.col("accepted")).drop("accepted", "reason")
 
 
@@ -165,6 +171,7 @@ def priced(sales: DataFrame) -> DataFrame:
 
 
 def sale_pricing(submissions: DataFrame) -> DataFrame:
+    """Purchase amount, tax and total per accepted sale, as doubles from exact decimals."""
     return priced(accepted_sales(submissions)).select(
         "submission_id",
         F.col("_base").cast("double").alias("BasePrice"),
@@ -201,6 +208,7 @@ def match_buyers(sales: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def sale_match_customers(submissions: DataFrame, registry: DataFrame) -> DataFrame:
+    """Buyer id and new/existing status per accepted sale."""
     return match_buyers(accepted_sales(submissions), registry).select("submission_id", "customer_id", "customer_status")
 
 
@@ -211,6 +219,7 @@ def sale_receipts(submissions: DataFrame, registry: DataFrame, largest_sales_id:
 
 
 def receipts_view(receipts: DataFrame) -> DataFrame:
+    """The receipt returned for each recorded sale."""
     return receipts.select(
         "submission_id",
         "customer_id",
@@ -230,6 +239,7 @@ def new_buyers(receipts: DataFrame) -> DataFrame:
 
 
 def sale_rows(receipts: DataFrame) -> DataFrame:
+    """Rows for the sales table: defaults filled (delivery status 'Ordered', purchase date from the post time) and computed prices."""
     return receipts.select(
         F.col("sales_id").alias("SalesID"),
         F.col("customer_id").alias("CustomerID"),

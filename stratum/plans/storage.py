@@ -17,6 +17,7 @@ from stratum.sources import read_table, table_detail, write_overwrite
 
 
 def write_and_describe(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+    """Write the trips bronze table and the partitioned bronze orders under ``warehouse`` and describe both."""
     base = warehouse.rstrip("/")
     tables = {
         "trips_bronze": (f"{base}/bronze/yellow_trips_raw", trips.bronze(read_table(spark, data_dir, "trip_records")), []),

@@ -185,6 +185,7 @@ def load_enriched(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT
 
 
 def load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw files through to the gold daily summary."""
     return daily_summary(load_enriched(spark, data_dir))
 
 
@@ -215,6 +216,7 @@ def _revenue():
 
 
 def vendor_revenue(joined: DataFrame) -> DataFrame:
+    """Revenue (sum of total_amount), trips and mean fare per decoded vendor, 'Unknown' included; by revenue descending."""
     return (
         joined.groupBy("vendor")
         .agg(*_sums())
@@ -224,6 +226,7 @@ def vendor_revenue(joined: DataFrame) -> DataFrame:
 
 
 def borough_totals(joined: DataFrame, borough_col: str) -> DataFrame:
+    """Trips and revenue per non-NULL borough of ``borough_col``; 'Unknown' and 'N/A' are real groups."""
     return (
         joined.where(F.col(borough_col).isNotNull())
         .groupBy(borough_col)
@@ -234,6 +237,7 @@ def borough_totals(joined: DataFrame, borough_col: str) -> DataFrame:
 
 
 def top_journeys(joined: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` pickup-to-dropoff borough pairs with most trips (both boroughs known), with mean fare and distance; ties by borough names."""
     return (
         joined.where(F.col("pu_borough").isNotNull() & F.col("do_borough").isNotNull())
         .groupBy("pu_borough", "do_borough")
@@ -251,6 +255,7 @@ def top_journeys(joined: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_pickup_zones(joined: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` busiest pickup zones, grouped by zone name and borough so ids sharing a name form one group."""
     return (
         joined.where(F.col("pu_zone").isNotNull() & F.col("pu_borough").isNotNull())
         .groupBy("pu_zone", "pu_borough")
@@ -261,6 +266,7 @@ def top_pickup_zones(joined: DataFrame, k: int = 10) -> DataFrame:
 
 
 def payment_share(joined: DataFrame) -> DataFrame:
+    """Trips, share of all trips (percent, 2 places) and revenue per decoded payment type."""
     # The window spans the few payment labels only (one row per label), never trips.
     per_type = joined.groupBy("payment_type").agg(*_sums())
     total = F.sum("_n").over(Window.partitionBy())
@@ -273,6 +279,7 @@ def payment_share(joined: DataFrame) -> DataFrame:
 
 
 def rate_type_fares(joined: DataFrame) -> DataFrame:
+    """Trips, mean fare, mean distance and mean known duration per rate type."""
     return (
         joined.groupBy("rate_type")
         .agg(*_sums(), F.sum("trip_duration").alias("_dur_sum"), F.count("trip_duration").alias("_dur_n"))
@@ -288,6 +295,7 @@ def rate_type_fares(joined: DataFrame) -> DataFrame:
 
 
 def airport_routes(joined: DataFrame, k: int = 10, marker: str = "Airport") -> DataFrame:
+    """The ``k`` most frequent (pickup zone, dropoff zone) pairs where either zone name contains ``marker``; the other zone may be NULL."""
     touches = F.col("pu_zone").contains(marker) | F.col("do_zone").contains(marker)
     return (
         joined.where(touches)
@@ -324,6 +332,7 @@ def hourly_demand(joined: DataFrame) -> DataFrame:
 
 
 def null_profile(joined: DataFrame) -> DataFrame:
+    """One row: joined rows and the NULL counts of vendor, pickup borough, dropoff borough and payment type."""
     return joined.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("vendor").isNull()).alias("null_vendor"),
@@ -334,6 +343,7 @@ def null_profile(joined: DataFrame) -> DataFrame:
 
 
 def duration_buckets(joined: DataFrame) -> DataFrame:
+    """Trips per duration bucket: Negative, Zero (under a minute either way), 1-60, 61-120 and 120+ minutes (NULL included)."""
     d = F.col("trip_duration")
     bucket = first_match(
         [
@@ -352,6 +362,7 @@ def duration_buckets(joined: DataFrame) -> DataFrame:
 
 
 def enrichment_check(joined: DataFrame) -> DataFrame:
+    """Trips per known pickup borough, to confirm the zone join matched."""
     return (
         joined.where(F.col("pu_borough").isNotNull())
         .groupBy("pu_borough")
@@ -364,10 +375,12 @@ def enrichment_check(joined: DataFrame) -> DataFrame:
 
 
 def daily_series(daily: DataFrame) -> DataFrame:
+    """Pickup date, trips and revenue, in date order, for charting."""
     return daily.select("pickup_date", "total_trips", "total_revenue").orderBy("pickup_date")
 
 
 def weekly_summary(daily: DataFrame) -> DataFrame:
+    """Per ISO week (Monday 00:00): trips, revenue and the unweighted mean of the days' mean fares."""
     fare_c = to_cents("average_fare_per_trip")
     return (
         daily.groupBy(week_start("pickup_date").alias("week_start"))
@@ -391,6 +404,7 @@ DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "
 
 
 def weekday_profile(daily: DataFrame) -> DataFrame:
+    """Per day of week (1 = Sunday): trips and the mean trips of such days, rounded half up."""
     dow = F.dayofweek("pickup_date")
     names = decode(dow, {i + 1: n for i, n in enumerate(DAY_NAMES)}, None)
     return (
@@ -407,10 +421,12 @@ def weekday_profile(daily: DataFrame) -> DataFrame:
 
 
 def top_days(daily: DataFrame, measure: str, columns: list[str], k: int = 5) -> DataFrame:
+    """The ``k`` days with the largest ``measure``, ties by earlier date; values copied from the summary."""
     return daily.select(*columns).orderBy(F.desc(measure), F.asc("pickup_date")).limit(k)
 
 
 def overall_stats(daily: DataFrame) -> DataFrame:
+    """One row: all trips, the unweighted mean of daily mean fares, and all revenue."""
     fare_c = to_cents("average_fare_per_trip")
     return daily.agg(
         F.sum("total_trips").alias("total_trips_all_time"),
