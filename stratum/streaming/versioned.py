@@ -10,26 +10,32 @@ the newest version.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = "_version"
+_VERSION_DIR = re.compile(r"/_version=(\d+)/")
 
 
 def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """Largest version id in ``root`` (below ``below`` when given); None when there is none."""
+    """Largest version id in ``root`` (below ``below`` when given); None when there is none.
+
+    Read from the file listing (``inputFiles``), so no data row is scanned however
+    many versions the table holds.
+    """
     try:
-        versions = spark.read.parquet(root).select(VERSION).distinct()
+        files = spark.read.parquet(root).inputFiles()
     except Exception as exc:  # no version written yet
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
         return None
+    versions = {int(m.group(1)) for m in (_VERSION_DIR.search(f) for f in files) if m}
     if below is not None:
-        versions = versions.where(F.col(VERSION) < F.lit(below))
-    value = versions.agg(F.max(VERSION)).first()[0]
-    return None if value is None else int(value)
+        versions = {v for v in versions if v < below}
+    return max(versions) if versions else None
 
 
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
