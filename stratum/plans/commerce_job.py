@@ -113,7 +113,13 @@ BRONZE = {
 
 
 def ingest_bronze(
-    spark: SparkSession, landing: str, entity: str, warehouse: str, now: dt.datetime | None = None, file_glob: str | None = None
+    spark: SparkSession,
+    landing: str,
+    entity: str,
+    warehouse: str,
+    now: dt.datetime | None = None,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> str:
     """Append new landed files of one entity to its bronze table; returns the table path."""
     typer, partition_by, _ = BRONZE[entity]
@@ -131,6 +137,7 @@ def ingest_bronze(
         file_glob=file_glob,
         dedupe_on=[commerce.SOURCE],
         partition_by=partition_by,
+        max_files_per_trigger=max_files_per_trigger,
     )
     return target
 

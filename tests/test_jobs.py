@@ -185,3 +185,17 @@ def test_trip_job_creates_layers_and_reruns_to_the_same_tables(spark, sf_dir, tm
     assert spark.table("tripstest_gold.daily_trip_summary").count() == dict(first)["trips_daily_summary"]
     again = sorted(trips.run_batch_job(spark, sf_dir, f"{tmp_dir}/wh", namespace_prefix="tripstest").collect())
     assert first == again
+
+
+def test_backlog_in_bounded_micro_batches_gives_the_same_bronze(spark, sf_dir, tmp_dir):
+    landing = f"{tmp_dir}/landing"
+    products = spark.read.parquet(f"{sf_dir}/shop_products.parquet")
+    # land the files in four deliveries, so the stream sees four landing files
+    for low, high in ((dt.datetime(2000, 1, 1), dt.datetime(2025, 3, 1)), (dt.datetime(2025, 3, 1), dt.datetime(2025, 6, 1)),
+                      (dt.datetime(2025, 6, 1), dt.datetime(2025, 9, 1)), (dt.datetime(2025, 9, 1), dt.datetime(2100, 1, 1))):
+        products.where((F.col("landed_at") >= F.lit(low)) & (F.col("landed_at") < F.lit(high))).write.mode("append").parquet(landing)
+    commerce_job.ingest_bronze(spark, landing, "products", f"{tmp_dir}/a")
+    commerce_job.ingest_bronze(spark, landing, "products", f"{tmp_dir}/b", max_files_per_trigger=1)
+    a = commerce_job.bronze_rows(spark, f"{tmp_dir}/a/bronze/products", "products")
+    b = commerce_job.bronze_rows(spark, f"{tmp_dir}/b/bronze/products", "products")
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
