@@ -756,6 +756,36 @@ def version_counts(history: DataFrame) -> DataFrame:
     )
 
 
+def price_changes(history: DataFrame) -> DataFrame:
+    """Each price change between consecutive versions of a product: old and new price,
+    the change and its percent (half up to 2 places, NULL from a NULL or zero price).
+
+    A product has one row per version, so the window that pairs consecutive
+    versions spans a product's versions only.
+    """
+    w = Window.partitionBy("product_id").orderBy(F.col("effective_date").asc_nulls_first(), F.col("product_key"))
+    paired = history.select(
+        "product_id",
+        "name",
+        "effective_date",
+        F.lag("price").over(w).alias("old_price"),
+        F.col("price").alias("new_price"),
+        F.row_number().over(w).alias("_pos"),
+    )
+    changed = paired.where((F.col("_pos") > 1) & ~F.col("old_price").eqNullSafe(F.col("new_price")))
+    change = (F.col("new_price") - F.col("old_price")).cast("decimal(11,2)")
+    pct = units_to_double(half_up_ratio(_cents(F.col("new_price") - F.col("old_price")) * F.lit(10000), _cents(F.col("old_price"))), 2)
+    return changed.select(
+        "product_id",
+        "name",
+        F.col("effective_date").alias("changed_at"),
+        "old_price",
+        "new_price",
+        change.alias("price_change"),
+        pct.alias("price_change_pct"),
+    ).orderBy("product_id", F.asc_nulls_first("changed_at"))
+
+
 def price_history(history: DataFrame, k: int = 20) -> DataFrame:
     """The first ``k`` versions in product, effective-date order, to inspect price changes."""
     return (
@@ -857,5 +887,9 @@ def order_status_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_flow(backfill_bronze(spark, data_dir, "shop_orders"))
 
 
+def product_price_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_changes(product_history_table(spark, data_dir))
+
+
 def product_price_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_history(product_history_table(spark, data_dir))

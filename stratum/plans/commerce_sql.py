@@ -428,3 +428,21 @@ WITH versions AS (
 )
 SELECT from_status, status AS to_status, count(*) AS transitions, count(DISTINCT order_id) AS orders
 FROM versions WHERE pos > 1 GROUP BY 1, 2 ORDER BY transitions DESC"""
+
+PRODUCT_PRICE_CHANGES = (
+    _PRODUCTS
+    + """,
+paired AS (
+  SELECT product_id, name, effective_date, price AS new_price,
+         lag(price) OVER w AS old_price, row_number() OVER w AS pos
+  FROM silver_products WINDOW w AS (PARTITION BY product_id ORDER BY effective_date ASC NULLS FIRST, product_key)
+)
+SELECT product_id, name, effective_date AS changed_at, old_price, new_price,
+  CAST(new_price - old_price AS DECIMAL(11,2)) AS price_change,
+  CASE WHEN old_price IS NULL OR old_price = 0 OR new_price IS NULL THEN NULL ELSE
+    CAST((CASE WHEN (new_price - old_price) * old_price < 0 THEN -1 ELSE 1 END)
+      * ((2 * abs(CAST((new_price - old_price) * 100 AS BIGINT)) * 10000 + abs(CAST(old_price * 100 AS BIGINT)))
+         // (2 * abs(CAST(old_price * 100 AS BIGINT)))) AS DOUBLE) / 100.0 END AS price_change_pct
+FROM paired WHERE pos > 1 AND old_price IS DISTINCT FROM new_price
+ORDER BY product_id, changed_at NULLS FIRST"""
+)

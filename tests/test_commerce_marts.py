@@ -29,6 +29,7 @@ CASES = [
     (commerce.customer_country_counts_report, commerce_sql.CUSTOMER_COUNTRY_COUNTS),
     (commerce.customer_key_uniqueness_check, commerce_sql.CUSTOMER_KEY_UNIQUENESS),
     (commerce.order_status_flow_report, commerce_sql.ORDER_STATUS_FLOW),
+    (commerce.product_price_changes_report, commerce_sql.PRODUCT_PRICE_CHANGES),
 ]
 
 
