@@ -263,9 +263,14 @@ def run_sale_intake(spark: SparkSession, submissions: DataFrame, registry: DataF
     """Append new buyers and sales, log rejected posts; returns the receipts."""
     base = warehouse.rstrip("/")
     sales_path = f"{base}/sales"
-    receipts = sale_receipts(submissions, registry, _largest(spark, sales_path, "SalesID"))
+    customers_path = f"{base}/customers"
+    known = registry
+    if _largest(spark, customers_path, "CustomerID"):
+        # buyers added by earlier runs are known buyers from now on
+        known = registry.unionByName(spark.read.parquet(customers_path).select(*registry.columns))
+    receipts = sale_receipts(submissions, known, _largest(spark, sales_path, "SalesID"))
     receipts = receipts.checkpoint(eager=True)
-    write_append(new_buyers(receipts), f"{base}/customers")
+    write_append(new_buyers(receipts), customers_path)
     write_append(sale_rows(receipts), sales_path)
     rejected = judged(submissions, sale_reason()).where(~F.col("accepted"))
     write_append(rejected.select("submission_id", "reason", "submitted_at"), f"{base}/sale_rejects")

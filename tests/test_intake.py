@@ -100,3 +100,14 @@ def test_same_buyer_twice_then_other_case(spark):
     )
     got = {r["submission_id"]: (r["customer_id"], r["customer_status"]) for r in intake.sale_match_customers(subs, registry).collect()}
     assert got == {1: (11, "new"), 2: (11, "existing"), 3: (12, "new")}
+
+
+def test_second_intake_run_knows_the_buyers_of_the_first(spark, sf_dir, tmp_dir):
+    subs = spark.read.parquet(f"{sf_dir}/sale_submissions.parquet")
+    registry = spark.read.parquet(f"{sf_dir}/buyer_registry.parquet")
+    first = {r["submission_id"]: r for r in intake.run_sale_intake(spark, subs, registry, tmp_dir).collect()}
+    again = {r["submission_id"]: r for r in intake.run_sale_intake(spark, subs, registry, tmp_dir).collect()}
+    assert first.keys() == again.keys()
+    assert all(again[k]["customer_id"] == first[k]["customer_id"] for k in first)
+    assert all(r["customer_status"] == "existing" for r in again.values())
+    assert min(r["sales_id"] for r in again.values()) == max(r["sales_id"] for r in first.values()) + 1
