@@ -203,8 +203,7 @@ def scd2_apply(
     first = F.row_number().over(w) == 1
     flagged = seq.withColumn("_new_version", first | ~same)
     versions = flagged.where(F.col("_new_version"))
-    w2 = Window.partitionBy(key).orderBy(F.col(ORIGIN), F.col(RUN))
-    versions = versions.withColumn("_next_run", F.lead(F.col(RUN)).over(w2))
+    versions = versions.withColumn("_next_run", F.lead(F.col(RUN)).over(w))
 
     is_current = F.col("_next_run").isNull()
     inserted = versions.where(F.col(ORIGIN) == 1)

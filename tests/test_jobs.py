@@ -199,3 +199,18 @@ def test_backlog_in_bounded_micro_batches_gives_the_same_bronze(spark, sf_dir, t
     a = commerce_job.bronze_rows(spark, f"{tmp_dir}/a/bronze/products", "products")
     b = commerce_job.bronze_rows(spark, f"{tmp_dir}/b/bronze/products", "products")
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_storage_detail_agrees_with_the_written_tables(spark, sf_dir, tmp_dir):
+    from stratum.plans import storage
+
+    detail = {r["table_name"]: r for r in storage.write_and_describe(spark, sf_dir, f"{tmp_dir}/wh").collect()}
+    trips_rows = spark.read.parquet(f"{sf_dir}/trip_records.parquet").count()
+    files = spark.read.parquet(f"{sf_dir}/shop_orders.parquet").select("source_file").distinct().count()
+    assert detail["trips_bronze"]["num_rows"] == trips_rows
+    assert detail["bronze_orders"]["num_rows"] == files
+    assert detail["bronze_orders"]["partition_columns"] == ["_ingest_date"]
+    for name, row in detail.items():
+        on_disk = spark.read.parquet(row["location"]).inputFiles()
+        assert row["num_files"] == len(on_disk)
+        assert row["size_in_bytes"] == sum(os.path.getsize(f.removeprefix("file:")) for f in on_disk)
