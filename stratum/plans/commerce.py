@@ -703,14 +703,19 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
 
 
 def customer_geography(customers: DataFrame) -> DataFrame:
-    """Per billing country, state and city: customers and current customers."""
+    """Per billing country, state and city: customers and current customers.
+
+    Each (place, customer) pair is reduced first (combined map-side), then the
+    pairs are counted, which gives both exact distinct counts without the row
+    doubling that two distinct aggregates would cost.
+    """
+    place = [F.col("billing_country").alias("country"), F.col("billing_state").alias("state"), F.col("billing_city").alias("city")]
+    pairs = customers.groupBy(*place, "customer_id").agg(F.max(F.col("_is_current")).alias("_current"))
     return (
-        customers.groupBy(
-            F.col("billing_country").alias("country"), F.col("billing_state").alias("state"), F.col("billing_city").alias("city")
-        )
+        pairs.groupBy("country", "state", "city")
         .agg(
-            F.count_distinct("customer_id").alias("customer_count"),
-            F.count_distinct(F.when(F.col("_is_current"), F.col("customer_id"))).alias("active_customers"),
+            F.count("customer_id").alias("customer_count"),
+            F.count_if(F.col("_current") & F.col("customer_id").isNotNull()).alias("active_customers"),
         )
         .orderBy(F.desc("customer_count"), F.asc_nulls_last("country"), F.asc_nulls_last("state"), F.asc_nulls_last("city"))
     )
