@@ -52,3 +52,23 @@ def test_fact_rows_are_not_gathered_in_one_task(spark, sf_dir, query):
     # A single-partition exchange may only appear after aggregation has reduced the rows.
     plan = plan_text(query(spark, sf_dir))
     assert "Exchange SinglePartition" not in plan.split("HashAggregate")[-1] or "SinglePartition" not in plan
+
+
+def test_geography_counts_without_row_doubling(spark, sf_dir):
+    assert "Expand" not in plan_text(commerce.gold_customer_geography_mart(spark, sf_dir))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [commerce.silver_customers_table, commerce.silver_orders_table, webhooks.orders_table],
+    ids=["customers", "orders", "webhook_orders"],
+)
+def test_merges_combine_before_the_shuffle(spark, sf_dir, query):
+    plan = plan_text(query(spark, sf_dir))
+    assert "partial_max_by" in plan or "partial_min_by" in plan
+
+
+def test_numbering_has_no_single_partition_sort_of_rows(spark, sf_dir):
+    # The only single-partition step is the window over per-partition counts.
+    plan = plan_text(commerce.gold_customer_rfm_mart(spark, sf_dir))
+    assert "ntile" not in plan.lower()
