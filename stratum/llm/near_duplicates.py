@@ -7,8 +7,8 @@
 3. In each bucket all classes are compared with its smallest one: a signature check first, then
    the full shingle sets. The links found join classes into components.
 4. Buckets that still hold several components are searched for links between them, in blocks
-   of bounded size that compare signatures and pass on only pairs that look alike. So no
-   link is lost to step 3, and no bucket turns into all of its pairs.
+   of bounded size that pass on only links which join two components. So no component is
+   left apart by step 3, and no bucket turns into all of its pairs.
 5. Components come from alternating large-star and small-star steps.
 
 At a similarity of 0.8, a link escapes all bands with a chance of 3e-6, and the signature check
@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.llm.texts import mixed, row_ranges, utf8, word_hashes
+from stratum.operators.joins import broadcast_if_small
 from stratum.session import checkpoint_root
 
 BANDS, ROWS = 32, 5
@@ -37,7 +38,7 @@ BANDS, ROWS = 32, 5
 PERCENT = 80
 SHINGLE = 5
 #: Most classes of a bucket that one task compares with as many others.
-BLOCK = 1000
+BLOCK = 500
 
 _random = np.random.default_rng(11)
 FACTORS = _random.integers(1, 2**63, BANDS * ROWS, np.uint64) | np.uint64(1)
@@ -107,21 +108,28 @@ def _sketches(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
 
 
+def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return common > 0 and 100 * common >= percent * (len(x) + len(y) - common)
+
+
+def texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with these ids. While the ids are few enough to broadcast, only those documents are shuffled later."""
+    return documents.join(broadcast_if_small(ids.distinct()), "id", "left_semi")
+
+
 def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs of nodes (a, b) that are links: sizes and sketches first, then the full sets."""
     alike = F.arrow_udf(lambda a, b: pa.array((_sketches(a) == _sketches(b)).sum(1) >= least_agreement(percent)), "boolean")
     side = lambda name: classes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
     near = pairs.join(side("a"), "a").join(side("b"), "b").where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-    near = near.where(alike("sketch_a", "sketch_b")).select("a", "b")
+    near = near.where(alike("sketch_a", "sketch_b")).select("a", "b").checkpoint()
 
     def linked(a: pa.Array, b: pa.Array) -> pa.Array:
-        found = []
-        for x, y in zip(shingle_sets(a, size), shingle_sets(b, size), strict=True):
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            found.append(common > 0 and 100 * common >= percent * (len(x) + len(y) - common))
-        return pa.array(found, pa.bool_())
+        return pa.array([_linked(x, y, percent) for x, y in zip(shingle_sets(a, size), shingle_sets(b, size), strict=True)], pa.bool_())
 
-    text = lambda name: documents.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
+    own = texts_of(documents, near.select(F.explode(F.array("a", "b")).alias("id")))
+    text = lambda name: own.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
     return near.join(text("b"), "b").join(text("a"), "a").where(F.arrow_udf(linked, "boolean")("text_a", "text_b")).select("a", "b").distinct()
 
 
@@ -136,42 +144,48 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = small.unionByName(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
 
 
-def _pairs_between(group: pa.Table, percent: int) -> pa.Table:
-    """Pairs of a group that look alike and are in different components, one from each of its two blocks."""
-    node, part, size, block = (group[name].to_numpy() for name in ("node", "component", "n_shingles", "block"))
+def _links_between(group: pa.Table, size: int, percent: int) -> pa.Table:
+    """Links between the two blocks of a group that join components, each confirmed on full sets.
+
+    A pair is looked at only while its components are apart, the most alike first, so a group has fewer links than members.
+    """
+    node, part, count, block = (group[name].to_numpy() for name in ("node", "component", "n_shingles", "block"))
     left, right = group["left"][0].as_py(), group["right"][0].as_py()
-    sketch = _sketches(group["sketch"])
+    sketch, sets = _sketches(group["sketch"]), list(shingle_sets(group["text"].combine_chunks(), size))
+    _, part = np.unique(part, return_inverse=True)  # from here on, the component that each member has come to
+    found = []
     rows, others = np.flatnonzero(block == left), np.flatnonzero(block == right)
-    found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
     for row in rows:
         to = others[others > row] if left == right else others
-        to = to[(part[to] != part[row]) & (100 * np.minimum(size[to], size[row]) >= percent * np.maximum(size[to], size[row]))]
-        to = to[(sketch[to] == sketch[row]).sum(1) >= least_agreement(percent)]
-        found.append(np.stack([np.full(len(to), node[row]), node[to]], 1))
-    pairs = np.concatenate(found)
-    return pa.table({"a": pairs.min(1) if len(pairs) else pairs[:, 0], "b": pairs.max(1) if len(pairs) else pairs[:, 1]})
-
-
-def links_across(classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) worth confirming, from buckets of more than two classes that hold several components."""
-    parts = classes.join(components, "node", "left").select("node", "n_shingles", "sketch", "bands", F.coalesce("component", "node").alias("component"))
-    members = parts.select("node", "component", F.explode("bands").alias("band"))
+        to = to[(part[to] != part[row]) & (100 * np.minimum(count[to], count[row]) >= percent * np.maximum(count[to], count[row]))]
+        alike = (sketch[to] == sketch[row]).sum(1)
+        for other in to[np.argsort(-alike, kind="stable")][: (alike >= least_agreement(percent)).sum()]:
+            if part[other] != part[row] and _linked(sets[row], sets[other], percent):
+                found.append(sorted((int(node[row]), int(node[other]))))
+                part[part == part[other]] = part[row]
+    return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
+
+
+def links_across(shared: DataFrame, classes: DataFrame, components: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that join components, from buckets of more than two classes that hold several."""
+    members = shared.where("n > 2").select("band", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     buckets = members.groupBy("band").agg(
         F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor(F.xxhash64("node")).alias("who")
-    ).where("n > 2 and low < high")
+    ).where("low < high")
     buckets = buckets.groupBy("who", "n").agg(F.min("band").alias("band"))  # buckets with the same members are searched once
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    chosen = members.join(buckets.select("band", blocks.alias("blocks")), "band").select("node", "band", "blocks", F.pmod(F.xxhash64("node", F.lit(3)), "blocks").cast("int").alias("block"))
+    chosen = members.join(buckets.select("band", blocks.alias("blocks")), "band").withColumn("block", F.pmod(F.xxhash64("node", F.lit(3)), "blocks").cast("int")).checkpoint()
     pairs = chosen.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pairs = pairs.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}).drop("other", "blocks")
-    full = pairs.join(parts.drop("bands"), "node")
-    return full.groupBy("band", "left", "right").applyInArrow(lambda group: _pairs_between(group, percent), "a long, b long").distinct()
+    texts = texts_of(documents, chosen.select(F.col("node").alias("id"))).withColumnRenamed("id", "node")
+    full = pairs.join(classes.select("node", "n_shingles", "sketch"), "node").join(texts, "node")
+    return full.groupBy("band", "left", "right").applyInArrow(lambda group: _links_between(group, size, percent), "a long, b long").distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -185,11 +199,11 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     ).checkpoint()
 
     members = classes.select("node", F.explode("bands").alias("band"))
-    centres = members.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1").select("band", "a")
-    stars = members.join(centres, "band").where("a <> node").select("a", F.col("node").alias("b")).distinct()
+    centres = members.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
+    shared = members.join(centres, "band").checkpoint()
+    stars = shared.where("a <> node").select("a", F.col("node").alias("b")).distinct()
     first = connected_components(confirmed(stars, classes, rows, shingle, percent))
-    across = confirmed(links_across(classes, first, percent), classes, rows, shingle, percent)
-    named = across
+    named = links_across(shared, classes, first, rows, shingle, percent)
     for side in ("a", "b"):
         part = first.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
         named = named.join(part, side, "left").withColumn(side, F.coalesce(f"of_{side}", side)).drop(f"of_{side}")
@@ -211,7 +225,13 @@ def component_report(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each component, and all documents without words, unchanged; repeated rows once."""
-    kept = near_duplicates(documents, id_col=id_col, text_col=text_col).where("kept").select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"))
+    kept = near_duplicates(documents, id_col=id_col, text_col=text_col).where("kept")
+    kept = kept.groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).agg(F.count("*").alias("_rows")).checkpoint()
     hashed = documents.withColumn("_text", F.xxhash64(text_col))
-    same = hashed[id_col].eqNullSafe(kept["_id"]) & (hashed["_text"] == kept["_hash"])
-    return hashed.join(kept, same, "left_semi").dropDuplicates([id_col, "_text"]).drop("_text")
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        same = hashed[id_col].eqNullSafe(rows["_id"]) & (hashed["_text"] == rows["_hash"])
+        return hashed.join(broadcast_if_small(rows), same, "left_semi")
+
+    repeated = chosen(kept.where("_rows > 1")).dropDuplicates([id_col, "_text"])  # the only rows that have to meet
+    return chosen(kept.where("_rows = 1")).unionByName(repeated).drop("_text")
