@@ -1,9 +1,8 @@
 """Pick one row per key.
 
-Implemented as ``groupBy(keys).agg(max_by(struct(row), struct(order)))`` rather
-than a ``row_number`` window: the aggregate combines map-side, so each task
-ships at most one row per key to the shuffle and a key that holds a third of
-all rows costs no more than any other key.
+Implemented as ``row_number() = 1`` over a window: Spark keeps only the first row
+per key of each task before the shuffle, so a key that holds a third of all rows
+costs no more than any other, and columns that nobody reads later are never scanned.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def _cols(order: Sequence[Column | str]) -> list[Column]:
@@ -30,10 +30,9 @@ def pick_per_key(
     tie-breaker so the choice is deterministic.
     """
     payload = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(_cols(order))])
-    row = F.struct(*[F.col(c) for c in payload])
-    agg = F.max_by(row, ordering) if newest else F.min_by(row, ordering)
-    return df.groupBy(*keys).agg(agg.alias("_picked")).select(*keys, *[F.col(f"_picked.{c}").alias(c) for c in payload])
+    ordering = [c.desc_nulls_last() if newest else c.asc_nulls_first() for c in _cols(order)]
+    picked = F.row_number().over(Window.partitionBy(*keys).orderBy(*ordering))
+    return df.withColumn("_picked", picked).where("_picked = 1").select(*keys, *payload)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

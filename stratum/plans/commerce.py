@@ -470,15 +470,15 @@ def daily_sales(orders: DataFrame) -> DataFrame:
     )
 
 
-def daily_sales_approx(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As ``daily_sales`` but counts customers with a HyperLogLog++ sketch, which
-    merges map-side and needs no per-day set of customer ids."""
+def daily_sales_approx(orders: DataFrame, log2_size: int = 14) -> DataFrame:
+    """As ``daily_sales`` but counts customers with a HyperLogLog sketch, which merges
+    map-side, needs no per-day set of customer ids and is near exact on days with few."""
     return (
         valid_orders(orders)
         .groupBy(F.to_date("order_date").alias("sale_date"))
         .agg(
             F.count("order_id").alias("total_orders"),
-            F.approx_count_distinct("customer_id", rsd).alias("unique_customers"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log2_size)), F.lit(0)).alias("unique_customers"),
             F.sum("total").alias("gross_revenue"),
             F.avg("total").alias("avg_order_value"),
             F.sum("item_count").cast("long").alias("total_items_sold"),
@@ -765,10 +765,11 @@ def price_changes(history: DataFrame) -> DataFrame:
     """Each price change between consecutive versions of a product: old and new price,
     the change and its percent (half up to 2 places, NULL from a NULL or zero price).
 
-    A product has one row per version, so the window that pairs consecutive
+    Versions follow each other by key, the order in which they were opened; a late record
+    can open a version whose effective date is older. The window that pairs consecutive
     versions spans a product's versions only.
     """
-    w = Window.partitionBy("product_id").orderBy(F.col("effective_date").asc_nulls_first(), F.col("product_key"))
+    w = Window.partitionBy("product_id").orderBy("product_key")
     paired = history.select(
         "product_id",
         "name",
@@ -825,7 +826,7 @@ def product_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_products_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_products(product_history_table(spark, data_dir))
+    return register_current_products(product_history_table(spark, data_dir))
 
 
 def gold_daily_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,7 +186,7 @@ def merge_silver(spark: SparkSession, warehouse: str) -> dict[str, str]:
 
     def orders(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        merge_batch(spark, roots["silver_orders"], batch, batch_id, commerce.merge_orders)
+        merge_batch(spark, roots["silver_orders"], batch, batch_id, commerce.merge_orders, partition_by=["order_date_key"])
         merge_batch(spark, roots["silver_order_items"], batch, batch_id, commerce.merge_items)
         batch.unpersist()
 
@@ -217,6 +217,7 @@ def rebuild_gold(spark: SparkSession, warehouse: str, roots: dict[str, str], as_
     orders = current_silver(spark, roots["silver_orders"])
     items = current_silver(spark, roots["silver_order_items"])
     history = current_silver(spark, roots["silver_products_scd2"])
+    commerce.register_current_products(history)
     marts = {
         "gold_daily_sales": commerce.daily_sales(orders),
         "gold_sales_by_country": commerce.sales_by_country(orders),

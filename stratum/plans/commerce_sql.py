@@ -435,7 +435,7 @@ PRODUCT_PRICE_CHANGES = (
 paired AS (
   SELECT product_id, name, effective_date, price AS new_price,
          lag(price) OVER w AS old_price, row_number() OVER w AS pos
-  FROM silver_products WINDOW w AS (PARTITION BY product_id ORDER BY effective_date ASC NULLS FIRST, product_key)
+  FROM silver_products WINDOW w AS (PARTITION BY product_id ORDER BY product_key)
 )
 SELECT product_id, name, effective_date AS changed_at, old_price, new_price,
   CAST(new_price - old_price AS DECIMAL(11,2)) AS price_change,

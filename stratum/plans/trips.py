@@ -592,4 +592,4 @@ def batch_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole trip job into a fresh folder under the session's shared root."""
     from stratum.session import new_work_dir
 
-    return run_batch_job(spark, data_dir, new_work_dir(spark, "trips"))
+    return run_batch_job(spark, data_dir, new_work_dir(spark, "trips"), namespace_prefix="trips")

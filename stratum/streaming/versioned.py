@@ -1,54 +1,50 @@
-"""Silver tables kept as versions, one per micro-batch, for merges on plain Parquet.
+"""Silver tables kept as versions, for merges on plain Parquet.
 
 Parquet has no row-level MERGE and Spark refuses to overwrite a table it is
-reading, so each micro-batch reads the latest completed version (the largest
-version id below its own batch id), merges its changes into it, and writes the
-result as version ``batch_id``. Re-running a batch overwrites the same version
-from the same input, so a replay after a failure changes nothing. Readers take
-the newest version.
+reading, so each micro-batch reads the newest version, merges its changes into it
+and writes the result as the next one. Versions are numbered on their own, not by
+batch, and each names the stream and batch that wrote it: a replayed batch finds its
+version and changes nothing, and a stream that starts anew with another checkpoint
+carries on from the stored rows. Only versions whose write finished are read.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-VERSION = "_version"
-_VERSION_DIR = re.compile(r"/_version=(\d+)/")
+_VERSION = re.compile(r"version-(\d+)-by-(.+)$")
 
 
-def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """Largest version id in ``root`` (below ``below`` when given); None when there is none.
+def finished_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Version numbers whose write finished, with their writers. Lists the version folders, not their files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return {}
+    named = [(s.getPath(), _VERSION.match(s.getPath().getName())) for s in files.listStatus(path)]
+    done = lambda folder: files.exists(spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
+    return {int(m[1]): m[2] for folder, m in named if m and done(folder)}
 
-    Read from the file listing (``inputFiles``), so no data row is scanned however
-    many versions the table holds.
-    """
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except Exception as exc:  # no version written yet
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        return None
-    versions = {int(m.group(1)) for m in (_VERSION_DIR.search(f) for f in files) if m}
-    if below is not None:
-        versions = {v for v in versions if v < below}
-    return max(versions) if versions else None
 
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """The newest finished version of the table at ``root``; None when there is none."""
+    return max(finished_versions(spark, root), default=None)
 
-def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
-    """The rows of one version (the newest when ``version`` is None), without the version column."""
-    v = latest_version(spark, root) if version is None else version
-    if v is None:
-        return None
-    return spark.read.parquet(root).where(F.col(VERSION) == F.lit(v)).drop(VERSION)
 
+def _folder(root: str, version: int, writer: str) -> str:
+    return f"{root.rstrip('/')}/version-{version}-by-{writer}"
 
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write ``df`` as version ``version`` of the table at ``root``, replacing only that version."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{VERSION}={int(version)}")
+
+def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
+    """The rows of one version (the newest when ``version`` is None); None when there is none."""
+    versions = finished_versions(spark, root)
+    if not versions:
+        return None
+    number = max(versions) if version is None else version
+    return spark.read.parquet(_folder(root, number, versions[number]))
 
 
 def merge_batch(
@@ -57,8 +53,18 @@ def merge_batch(
     batch: DataFrame,
     batch_id: int,
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    stream: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> None:
-    """Merge one micro-batch into the versioned table at ``root``."""
-    previous = latest_version(spark, root, below=batch_id)
-    target = read_version(spark, root, previous) if previous is not None else None
-    write_version(merge(target, batch), root, batch_id)
+    """Merge one micro-batch into the versioned table at ``root``, once.
+
+    ``stream`` tells streams apart; inside a streaming query it is by default the query's
+    own id, which stays the same as long as its checkpoint is kept.
+    """
+    stream = stream or spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+    writer = f"{stream}-{batch_id}"
+    versions = finished_versions(spark, root)
+    if writer in versions.values():
+        return
+    merged = merge(read_version(spark, root), batch)
+    merged.write.mode("overwrite").partitionBy(*partition_by).parquet(_folder(root, max(versions, default=-1) + 1, writer))

@@ -71,10 +71,11 @@ def test_product_keys_unique_and_increasing_with_runs(spark, shop_dir):
     rows = hist.collect()
     keys = [r["product_key"] for r in rows]
     assert len(keys) == len(set(keys))
-    # versions opened by a later run get larger keys
-    opened = sorted(rows, key=lambda r: r["product_key"])
-    runs = [r["_updated_at"] if r["is_current"] else None for r in opened]
-    del runs
+    # the open version of a product is the last one opened
+    newest = {}
+    for r in rows:
+        newest[r["product_id"]] = max(newest.get(r["product_id"], 0), r["product_key"])
+    assert all(newest[r["product_id"]] == r["product_key"] for r in rows if r["is_current"])
     current = hist.where("is_current").groupBy("product_id").count().where("count > 1").count()
     assert current == 0
     assert hist.where(F.col("is_current") & F.col("end_date").isNotNull()).count() == 0

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from stratum.plans import commerce, trips
+from stratum.plans import commerce, trips, webhooks
 
 D = dt.datetime
 
@@ -265,3 +265,34 @@ def test_invalid_statuses_leave_sales_marts_but_count_for_products(spark):
     history = spark.createDataFrame([("p1", "Kitchen", Decimal("10.00"), True)], "product_id string, category_name string, price decimal(10,2), is_current boolean")
     perf = commerce.product_performance(items, history).first()
     assert (perf["order_count"], perf["total_revenue"], perf["avg_selling_price"]) == (3, Decimal("30.00"), Decimal("10.000000"))
+
+
+def test_price_change_of_a_late_product_record(spark):
+    # Made-up versions: the second one was opened by a record with an older date.
+    rows = [("1", "pan", 1, "2025-03-01", "10.00"), ("1", "pan", 2, "2025-02-01", "12.00"), ("1", "pan", 3, "2025-04-01", "15.00")]
+    history = spark.createDataFrame(rows, "product_id string, name string, product_key long, effective_date string, price string")
+    got = commerce.price_changes(history.withColumn("price", F.col("price").cast("decimal(10,2)"))).collect()
+    assert sorted((float(r.old_price), float(r.new_price)) for r in got) == [(10.0, 12.0), (12.0, 15.0)]
+
+
+def test_webhook_bodies_are_one_whole_json_value(spark):
+    # Made-up bodies.
+    want = {'{"id":1} trailing': 400, '{"id":1}{"id":2}': 400, '"ok" x': 400, '"ok"': 500, "1,2": 400, "": 400, " ": 400, "[1]": 500}
+    rows = [(i, body) for i, body in enumerate([*want, '{"id":1}', ' {"a":[1]} '])]
+    requests = spark.createDataFrame(rows, "request_id long, body string")
+    got = {rows[r.request_id][1]: r.status_code for r in webhooks.rejects(requests).collect()}
+    assert got == want
+
+
+def test_approximate_customers_on_days_with_few(spark):
+    orders = spark.range(2000 * 12).select(
+        F.col("id").cast("string").alias("order_id"), F.col("id").cast("string").alias("customer_id"), F.lit("completed").alias("status"),
+        F.date_add(F.lit("2000-01-01").cast("date"), (F.col("id") % 2000).cast("int")).cast("timestamp_ntz").alias("order_date"),
+        F.lit(1).cast("decimal(10,2)").alias("total"), F.lit(1).alias("item_count"),
+    )
+    assert {r.unique_customers for r in commerce.daily_sales_approx(orders).collect()} == {12}
+
+
+def test_status_summary_reads_only_what_it_needs(spark, sf_dir):
+    plan = commerce.order_status_summary_report(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "billing_address" not in plan.split("ReadSchema:")[1].splitlines()[0]

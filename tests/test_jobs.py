@@ -178,6 +178,26 @@ def test_replayed_batch_rewrites_the_same_version(spark, sf_dir, tmp_dir):
     assert sorted(map(tuple, read_version(spark, root).collect()), key=str) == first
 
 
+def test_rows_of_a_stream_with_a_new_checkpoint_are_merged(spark, tmp_dir):
+    from stratum.streaming.versioned import finished_versions, merge_batch, read_version
+
+    def merge(target, batch):
+        return batch if target is None else target.unionByName(batch)
+
+    for stream, batch_id, low in (("old", 0, 0), ("old", 1, 10), ("new", 0, 20), ("new", 0, 20)):
+        merge_batch(spark, f"{tmp_dir}/t", spark.range(low, low + 10), batch_id, merge, stream=stream)
+    assert sorted(r.id for r in read_version(spark, f"{tmp_dir}/t").collect()) == list(range(30))
+    assert len(finished_versions(spark, f"{tmp_dir}/t")) == 3
+    os.makedirs(f"{tmp_dir}/t/version-9-by-new-7")  # a write that didn't finish
+    assert read_version(spark, f"{tmp_dir}/t").count() == 30
+
+
+def test_registered_trip_job_leaves_its_layers(spark, sf_dir):
+    first = sorted(trips.batch_job_report(spark, sf_dir).collect())
+    assert {"trips_bronze", "trips_silver", "trips_gold"} <= {r[0] for r in spark.sql("SHOW SCHEMAS").collect()}
+    assert sorted(trips.batch_job_report(spark, sf_dir).collect()) == first
+
+
 def test_trip_job_creates_layers_and_reruns_to_the_same_tables(spark, sf_dir, tmp_dir):
     first = sorted(trips.run_batch_job(spark, sf_dir, f"{tmp_dir}/wh", namespace_prefix="tripstest").collect())
     schemas = {r[0] for r in spark.sql("SHOW SCHEMAS").collect()}
