@@ -8,9 +8,9 @@ a year of daily loads run as one distributed job instead of hundreds of
 sequential ones. Rows of the existing target count as an earlier run than any
 row of ``changes``.
 
-All per-key choices use ``max_by`` aggregates (map-side combined) rather than
-windows, so a key holding a large share of the rows does not land in one task
-with all its rows.
+The choice of one row per key reduces every task's rows to one per key before the
+shuffle (``max_by`` aggregates, or a rank filter where callers may need few columns),
+so a key holding a large share of the rows does not land in one task with all its rows.
 """
 
 from __future__ import annotations
@@ -105,15 +105,14 @@ def upsert_latest(
     updated_col: str = "_updated_at",
 ) -> DataFrame:
     """Type-1 merge without a guard: the row of the latest run replaces the stored
-    one unconditionally; within a run the greatest ``ties`` wins. Nothing is deleted."""
-    stacked = _stack(target, changes, columns, run_col, updated_col, ties)
-    row = F.struct(*[F.col(c) for c in columns if c not in (key, updated_col)], F.col(RUN).alias(RUN))
-    order = F.struct(F.col(ORIGIN), F.col(RUN), *[F.col(f"_tie_{t}") for t in ties])
-    picked = stacked.groupBy(key).agg(F.max_by(row, order).alias("_w"))
-    return picked.select(
-        *[F.col(key) if c == key else F.col(f"_w.{c}").alias(c) for c in columns if c != updated_col],
-        F.col(f"_w.{RUN}").alias(updated_col),
-    )
+    one unconditionally; within a run the greatest ``ties`` wins. Nothing is deleted.
+
+    A rank filter rather than ``max_by``: columns that the caller drops are then never read.
+    """
+    stacked = _stack(target, changes, [c for c in columns if c != updated_col], run_col, updated_col, ties)
+    newest = Window.partitionBy(key).orderBy(*[F.desc_nulls_last(c) for c in (ORIGIN, RUN, *(f"_tie_{t}" for t in ties))])
+    picked = stacked.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
+    return picked.select(*[c for c in columns if c != updated_col], F.col(RUN).alias(updated_col))
 
 
 def replace_by_key(
@@ -151,6 +150,7 @@ def scd2_apply(
     version: str | None = None,
     surrogate: str = "product_key",
     updated_col: str = "_updated_at",
+    numbered: bool = True,
 ) -> DataFrame:
     """Type-2 history.
 
@@ -161,6 +161,8 @@ def scd2_apply(
     open version; otherwise nothing changes, so untracked changes are dropped.
     New versions take ``effective_col`` as ``effective_date`` and surrogate keys
     that continue after the largest existing one, increasing with run then key.
+    Numbering sorts and checkpoints the new versions; ``numbered=False`` leaves their
+    keys NULL, for results that neither store nor return them.
 
     ``columns`` are the business columns of a version (key included). After the
     per-run reduction a key has at most one row per run, so the window that
@@ -209,9 +211,12 @@ def scd2_apply(
     inserted = versions.where(F.col(ORIGIN) == 1)
     kept_open = versions.where(F.col(ORIGIN) == 0)
 
-    # The largest existing surrogate key is one scalar, read with a single aggregate.
-    start = int(max_key.first()["_max_key"]) if max_key is not None else 0
-    numbered = number_rows(inserted, [F.col(RUN), F.col(key)], name=surrogate, start=start)
+    if numbered:
+        # The largest existing surrogate key is one scalar, read with a single aggregate.
+        start = int(max_key.first()["_max_key"]) if max_key is not None else 0
+        inserted = number_rows(inserted, [F.col(RUN), F.col(key)], name=surrogate, start=start)
+    else:
+        inserted = inserted.withColumn(surrogate, F.lit(None).cast("long"))
 
     def shape(df: DataFrame, key_col: Column, eff: Column) -> DataFrame:
         return df.select(
@@ -223,7 +228,7 @@ def scd2_apply(
             F.when(is_current, F.col(RUN)).otherwise(F.col("_next_run")).alias(updated_col),
         )
 
-    new_rows = shape(numbered, F.col(surrogate), F.col(effective_col).cast("timestamp_ntz"))
+    new_rows = shape(inserted, F.col(surrogate), F.col(effective_col).cast("timestamp_ntz"))
     out = new_rows
     if history is not None:
         out = out.unionByName(shape(kept_open, F.col("_old_key"), F.col("_old_eff")))

@@ -398,8 +398,8 @@ def product_changes(bronze: DataFrame) -> DataFrame:
     )
 
 
-def merge_products(history: DataFrame | None, bronze: DataFrame) -> DataFrame:
-    """Type-2 products: a new version when price or stock changes."""
+def merge_products(history: DataFrame | None, bronze: DataFrame, numbered: bool = True) -> DataFrame:
+    """Type-2 products: a new version when price or stock changes. Without ``numbered``, new versions have no key."""
     changes = product_changes(bronze)
     return scd2_apply(
         history,
@@ -411,6 +411,7 @@ def merge_products(history: DataFrame | None, bronze: DataFrame) -> DataFrame:
         effective_col="_effective",
         ties=[LANDED, SOURCE],
         version="date_modified",
+        numbered=numbered,
     ).select(*PRODUCT_HISTORY_COLUMNS)
 
 
@@ -498,7 +499,7 @@ def sales_by_country(orders: DataFrame) -> DataFrame:
 
 
 def _with_current_products(items: DataFrame, history: DataFrame) -> DataFrame:
-    """Items with the current category and price of their product.
+    """Rows of products (aggregated items) with the product's current category and price.
 
     The product dimension grows with the catalogue, so no broadcast is forced:
     the planner broadcasts it only when its measured size is under the broadcast
@@ -512,30 +513,47 @@ def _with_current_products(items: DataFrame, history: DataFrame) -> DataFrame:
 
 def product_performance(items: DataFrame, history: DataFrame) -> DataFrame:
     """Per item product, item name and current category and price, over all statuses: distinct orders, units, revenue and mean unit price."""
-    joined = _with_current_products(items, history)
+    # A product has one current version, so the groups are the same before and after the join.
+    sold = items.groupBy("product_id", "product_name").agg(
+        F.count_distinct("order_id").alias("order_count"),
+        F.sum("quantity").cast("long").alias("total_quantity_sold"),
+        F.sum("line_total").alias("total_revenue"),
+        F.avg("unit_price").alias("avg_selling_price"),
+    )
     return (
-        joined.groupBy("product_id", "product_name", "category_name", "current_price")
-        .agg(
-            F.count_distinct("order_id").alias("order_count"),
-            F.sum("quantity").cast("long").alias("total_quantity_sold"),
-            F.sum("line_total").alias("total_revenue"),
-            F.avg("unit_price").alias("avg_selling_price"),
+        _with_current_products(sold, history)
+        .select(
+            "product_id",
+            "product_name",
+            "category_name",
+            "current_price",
+            "order_count",
+            "total_quantity_sold",
+            "total_revenue",
+            "avg_selling_price",
         )
         .orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("product_id"))
     )
 
 
 def sales_by_category(items: DataFrame, history: DataFrame) -> DataFrame:
-    """Per raw current category (NULL shown as 'Unknown', so a real 'Unknown' gives a second row), over all statuses."""
-    joined = _with_current_products(items, history)
+    """Per raw current category (NULL shown as 'Unknown', so a real 'Unknown' gives a second row), over all statuses.
+
+    Products are summed before they meet their category. Orders are counted from distinct
+    (category, order) pairs, so no line is repeated for the two distinct counts.
+    """
+    sold = items.groupBy("product_id").agg(F.sum("quantity").alias("_quantity"), F.sum("line_total").alias("_revenue"))
+    sums = _with_current_products(sold, history).groupBy("category_name").agg(
+        F.sum("_quantity").cast("long").alias("total_quantity_sold"),
+        F.sum("_revenue").cast("decimal(20,2)").alias("total_revenue"),
+        F.count("product_id").alias("unique_products"),
+    )
+    pairs = _with_current_products(items.select("product_id", "order_id").distinct(), history)
+    orders = pairs.select("category_name", "order_id").distinct().groupBy(F.col("category_name").alias("_category")).agg(
+        F.count("order_id").alias("order_count")
+    )
     return (
-        joined.groupBy("category_name")
-        .agg(
-            F.count_distinct("order_id").alias("order_count"),
-            F.sum("quantity").cast("long").alias("total_quantity_sold"),
-            F.sum("line_total").alias("total_revenue"),
-            F.count_distinct("product_id").alias("unique_products"),
-        )
+        sums.join(orders, F.col("category_name").eqNullSafe(F.col("_category")))
         .select(
             F.coalesce("category_name", F.lit("Unknown")).alias("category"),
             "order_count",
@@ -825,6 +843,11 @@ def product_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_products(None, backfill_changes(spark, data_dir, "shop_products"))
 
 
+def unnumbered_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product history without keys, for reports that don't show them."""
+    return merge_products(None, backfill_changes(spark, data_dir, "shop_products"), numbered=False)
+
+
 def current_products_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_current_products(product_history_table(spark, data_dir))
 
@@ -842,11 +865,11 @@ def gold_sales_by_country_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_product_performance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_performance(silver_order_items_table(spark, data_dir), product_history_table(spark, data_dir))
+    return product_performance(silver_order_items_table(spark, data_dir), unnumbered_products(spark, data_dir))
 
 
 def gold_sales_by_category_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_by_category(silver_order_items_table(spark, data_dir), product_history_table(spark, data_dir))
+    return sales_by_category(silver_order_items_table(spark, data_dir), unnumbered_products(spark, data_dir))
 
 
 def gold_monthly_trends_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -886,7 +909,7 @@ def customer_key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def product_version_counts_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return version_counts(product_history_table(spark, data_dir))
+    return version_counts(unnumbered_products(spark, data_dir))
 
 
 def order_status_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -898,4 +921,4 @@ def product_price_changes_report(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def product_price_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_history(product_history_table(spark, data_dir))
+    return price_history(unnumbered_products(spark, data_dir))

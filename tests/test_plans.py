@@ -65,7 +65,24 @@ def test_geography_counts_without_row_doubling(spark, sf_dir):
 )
 def test_merges_combine_before_the_shuffle(spark, sf_dir, query):
     plan = plan_text(query(spark, sf_dir))
-    assert "partial_max_by" in plan or "partial_min_by" in plan
+    assert any(node in plan for node in ("partial_max_by", "partial_min_by", "WindowGroupLimit"))
+
+
+def test_status_summary_reads_only_what_it_needs(spark, sf_dir):
+    plan = plan_text(commerce.order_status_summary_report(spark, sf_dir))
+    scan = plan.split("ReadSchema: struct<")[1].splitlines()[0].rstrip(">")
+    assert {field.split(":")[0] for field in scan.split(",")} == {"order_id", "status", "total", "source_file", "landed_at"}
+
+
+@pytest.mark.parametrize("query", [commerce.product_version_counts_check, commerce.gold_product_performance_mart])
+def test_no_keys_are_numbered_where_none_are_returned(spark, sf_dir, query):
+    # A checkpointed step shows up as a scan of an existing RDD.
+    assert "ExistingRDD" in plan_text(commerce.product_history_table(spark, sf_dir))
+    assert "ExistingRDD" not in plan_text(query(spark, sf_dir))
+
+
+def test_category_sales_do_not_repeat_lines(spark, sf_dir):
+    assert "Expand" not in plan_text(commerce.gold_sales_by_category_mart(spark, sf_dir))
 
 
 def test_numbering_has_no_single_partition_sort_of_rows(spark, sf_dir):
