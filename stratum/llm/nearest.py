@@ -12,7 +12,7 @@ brings all to the same length, so vectors of any length can be searched.
 Defined cases: vectors that are null, zero, of an unusual dimension or hold null or non-finite
 components take no part, nor do rows without id; of rows with equal ids the smallest vector
 counts. Of equal vectors only as many are indexed as a result can hold, those with the smallest
-ids. Lists too long for one task are searched in parts.
+ids. Lists with too many vectors or queries for one task are searched in parts.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ SAMPLE, LIST, MOST_LISTS = 50_000, 128, 4096
 VECTOR_LISTS, QUERY_LISTS = 4, 64
 #: A list is used if its centroid's distance is at most this many times the nearest one's; a query reads some in any case.
 VECTOR_RATIO, QUERY_RATIO, LEAST_LISTS = 1.06, 1.35, 8
-#: Neighbours of a centroid in the graph, and vectors of a list that one task searches.
+#: Neighbours of a centroid in the graph, and most vectors of a list, or queries to it, that one task holds (about).
 DEGREE, PART = 24, 50_000
 
 
@@ -145,18 +145,20 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     place = F.arrow_udf(lambda v: lists_of(level(_matrix(v)), VECTOR_LISTS, VECTOR_RATIO, 1), "array<int>")
     ask = F.arrow_udf(lambda v: lists_of(np.pad(_matrix(v), ((0, 0), (0, 1))), QUERY_LISTS, QUERY_RATIO, LEAST_LISTS), "array<int>")
     postings = indexed.select("id", "v", F.explode(place("v")).alias("list")).checkpoint()
-    parts = postings.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))  # at most MOST_LISTS rows
-    parts = F.broadcast(parts)
-    stored = postings.join(parts, "list").select("list", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.col("id").alias("stored"), F.col("v").alias("vector"))
-    asked = rows.where(is_query).select("id", "v", F.explode(ask("v")).alias("list")).join(parts, "list")
-    asked = asked.select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("id").alias("query"), F.col("v").alias("asked"))
+    questions = rows.where(is_query).select("id", "v", F.explode(ask("v")).alias("list")).checkpoint()
+    pieces = lambda side, name: side.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias(name))
+    split = F.broadcast(pieces(postings, "parts").join(pieces(questions, "shares"), "list"))  # at most MOST_LISTS rows
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    share_of = lambda count: F.pmod(F.xxhash64("id"), count).cast("int")
+    stored = postings.join(split, "list").select("list", share_of("parts").alias("part"), each("shares").alias("share"), F.col("id").alias("stored"), F.col("v").alias("vector"))
+    asked = questions.join(split, "list").select("list", each("parts").alias("part"), share_of("shares").alias("share"), F.col("id").alias("query"), F.col("v").alias("asked"))
 
     def best(queries: pa.Table, stored: pa.Table) -> pa.Table:
         found = [np.zeros((3, 0))]
         if len(queries) and len(stored):
             q, v, ids = _matrix(queries["asked"]), _matrix(stored["vector"]), stored["stored"].to_numpy()
-            rough, names = q @ v.T, queries["query"].to_numpy()
-            take = min(k + 1, len(ids))
+            names, take = queries["query"].to_numpy(), min(k + 1, len(ids))
+            rough = (scores for at in range(0, len(q), 256) for scores in q[at : at + 256] @ v.T)
             for row, scores in enumerate(rough):
                 edge = np.partition(scores, len(ids) - take)[len(ids) - take]
                 near = np.flatnonzero(scores >= edge - 1e-9 * (1 + abs(edge)))
@@ -167,7 +169,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
         columns = [np.concatenate([np.asarray(x[i]) for x in found[1:]] or [np.zeros(0)]) for i in range(3)]
         return pa.table([pa.array(columns[0].astype(np.int64)), pa.array(columns[1].astype(np.int64)), pa.array(columns[2].astype(float))], ["query_id", id_col, "score"])
 
-    keys = ["list", "part"]
+    keys = ["list", "part", "share"]
     found = asked.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(best, f"query_id long, {id_col} long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)
     found = found.groupBy("query_id", id_col).agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))

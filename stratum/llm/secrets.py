@@ -28,7 +28,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Wider credential contexts; the value is one run without white space or quotes.
 CONTEXT = re.compile(
     r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|credentials?|secret|token|bearer|auth(?:orization)?|(?:api|access|private|secret|client)[ _-]?(?:key|id|secret))"""
-    r"""["']?(?:\x20*(?:[:=]|=>|->)\x20*|\x20+(?:is\x20+)?)["']?(?P<value>[^\s"'<>,;]{8,200})""",
+    r"""["']?(?:\x20*(?:[:=]|=>|->)\x20*|\x20+(?:is\x20+)?)["']?(?P<value>[^\s"'<>,;]{8,})""",
     re.IGNORECASE | re.ASCII,
 )
 #: What a text with any finding has: one fast look that spares most texts the patterns above.
@@ -60,9 +60,12 @@ def _brute(character: str) -> float:
     return math.log10(33)
 
 
-@lru_cache(100_000)
 def guess_cost(value: str) -> float:
     """The least number of guesses, as a power of ten, over all ways to cut the value into spans."""
+    return _repeated_cost(value) if len(value) <= 200 else _cost(value)
+
+
+def _cost(value: str) -> float:
     low = value.lower()
     plain = "".join(LETTERS.get(c, c) for c in low)
     best = [0.0] + [math.inf] * len(value)
@@ -92,6 +95,10 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
+#: Short values come up again and again; long ones would fill the memory.
+_repeated_cost = lru_cache(100_000)(_cost)
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int, float]]:
     """Start, kind (place in ``KINDS``), end and guess cost of the value, in order."""
     found = []
@@ -106,7 +113,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int, float]]:
         end = m.start("value") + len(value)
         if len(value) >= 8 and kinds > MIXED and any(c.isdigit() for c in value) and not any(a < end and m.start("value") < b for a, b in taken) and guess_cost(value) >= COSTLY:
             found.append((m.start("value"), 3, end, value))
-    return [(start, kind, end, guess_cost(value[:200])) for start, kind, end, value in sorted(found)]
+    return [(start, kind, end, guess_cost(value)) for start, kind, end, value in sorted(found)]
 
 
 def searched(column: pa.Array) -> Iterator[tuple[str | None, list[tuple[int, int, int, float]]]]:

@@ -57,3 +57,12 @@ def test_graph_finds_the_nearest_centroids():
     found, _ = CentroidGraph.over(centroids).search(points[:200], 8)
     true = np.argsort(((points[:200, None] - centroids) ** 2).sum(2), 1)[:, :8]
     assert np.mean([len(set(a) & set(b)) / 8 for a, b in zip(found.tolist(), true.tolist(), strict=True)]) > 0.95
+
+
+def test_lists_searched_in_parts_give_the_same(spark, monkeypatch):
+    r = np.random.default_rng(4)
+    rows = [(i, r.normal(size=6).astype(np.float32).tolist(), "") for i in range(300)]
+    df = spark.createDataFrame(rows, VECTORS)
+    whole = results(nearest_neighbours(df, F.col("id") % 3 == 0, 5))
+    monkeypatch.setattr("stratum.llm.nearest.PART", 40)
+    assert results(nearest_neighbours(df, F.col("id") % 3 == 0, 5)) == whole
