@@ -109,6 +109,19 @@ PRODUCT_HISTORY_COLUMNS = (
 )
 
 
+#: Fields of the JSON files that a shop delivers, one record a file.
+_ADDRESS = "address_1:string,city:string,state:string,postcode:string,country:string"
+LANDED_JSON = {
+    "orders": "order_id string, customer_id string, order_date string, status string, total string, currency string, payment_method string, "
+    f"billing_address struct<first_name:string,last_name:string,{_ADDRESS},email:string,phone:string>, "
+    "line_items array<struct<product_id:string,name:string,quantity:string,price:string,sku:string>>",
+    "customers": "customer_id string, email string, first_name string, last_name string, username string, date_created string, "
+    f"date_modified string, billing struct<{_ADDRESS},phone:string>, shipping struct<{_ADDRESS}>",
+    "products": "product_id string, name string, slug string, sku string, price string, regular_price string, sale_price string, "
+    "stock_quantity string, stock_status string, categories array<struct<id:string,name:string>>, date_created string, date_modified string",
+}
+
+
 # ---------------------------------------------------------------- bronze typing
 
 
@@ -117,10 +130,14 @@ def one_row_per_file(landed: DataFrame) -> DataFrame:
     return landed.dropDuplicates(["source_file"])
 
 
+def run_of_landing(landed_at: str) -> Column:
+    """The daily load that a landed file belongs to: midnight after the day it landed."""
+    return F.date_add(F.to_date(landed_at), 1).cast("timestamp_ntz")
+
+
 def daily_runs(landed: DataFrame) -> DataFrame:
-    """Stamp each landed row with the run time of the daily load that reads it:
-    midnight after the day it landed."""
-    return landed.withColumn(INGEST_TS, F.date_add(F.to_date("landed_at"), 1).cast("timestamp_ntz"))
+    """Stamp each landed row with the run time of the daily load that it belongs to."""
+    return landed.withColumn(INGEST_TS, run_of_landing("landed_at"))
 
 
 def _audit(df: DataFrame, now: dt.datetime | None) -> list[Column]:
@@ -289,7 +306,7 @@ def customer_changes(bronze: DataFrame) -> DataFrame:
         F.col("shipping.country").alias("shipping_country"),
         "date_created",
         "date_modified",
-        INGEST_TS,
+        run_of_landing(LANDED).alias(INGEST_TS),
         LANDED,
         SOURCE,
     )
@@ -330,7 +347,7 @@ def order_changes(bronze: DataFrame) -> DataFrame:
         b["email"].alias("billing_email"),
         F.size("line_items").cast("int").alias("item_count"),
         "line_items",
-        INGEST_TS,
+        run_of_landing(LANDED).alias(INGEST_TS),
         LANDED,
         SOURCE,
     )
@@ -392,7 +409,7 @@ def product_changes(bronze: DataFrame) -> DataFrame:
         first["name"].alias("category_name"),
         F.col("date_modified").alias("_effective"),
         "date_modified",
-        INGEST_TS,
+        run_of_landing(LANDED).alias(INGEST_TS),
         LANDED,
         SOURCE,
     )

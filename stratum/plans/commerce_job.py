@@ -7,9 +7,11 @@ micro-batch; gold marts are rebuilt from the newest silver versions. Running the
 job again with no new files reads nothing new, changes no silver table and
 rebuilds the same marts.
 
-Bronze stamps each landed file with the run time of the daily load that reads
-it (``commerce.daily_runs``) unless a fixed ``now`` is given, so a first run over
-a backlog of landed files reproduces the history of daily runs.
+Bronze stamps every row with the time of the run that read its file. The silver
+merges go by the day each file landed instead (``commerce.run_of_landing``), so a first
+run over a backlog of landed files reproduces the history of daily loads.
+
+Landed files are Parquet tables or, as a shop delivers them, JSON files of one record each.
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from stratum.functions.timefn import date_key
 from stratum.plans import commerce
 from stratum.sources import read_table, write_overwrite
 from stratum.streaming.ingest import ingest_files, landed_stream
@@ -96,13 +100,9 @@ def folder_inventory(spark: SparkSession, landing_root: str, entities: list[str]
 # ---------------------------------------------------------------- bronze
 
 
-def _bronze_transform(typer: Callable, now: dt.datetime | None) -> Callable[[DataFrame], DataFrame]:
-    def transform(landed: DataFrame) -> DataFrame:
-        if now is None:
-            return typer(commerce.daily_runs(landed))
-        return typer(landed, now)
-
-    return transform
+def run_time() -> dt.datetime:
+    """The time of a run that starts now, in UTC."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 BRONZE = {
@@ -120,24 +120,34 @@ def ingest_bronze(
     now: dt.datetime | None = None,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> str:
-    """Append new landed files of one entity to its bronze table; returns the table path."""
+    """Append new landed files of one entity to its bronze table; returns the table path.
+
+    With ``fmt="json"``, each file is one record; its path and modification time say where and when it landed.
+    """
     typer, partition_by, _ = BRONZE[entity]
     base = warehouse.rstrip("/")
     target = f"{base}/bronze/{entity}"
-    sample_glob = file_glob
-    schema = (spark.read.option("pathGlobFilter", sample_glob) if sample_glob else spark.read).parquet(landing).schema
+    now = now or run_time()
+    if fmt == "json":
+        schema = T.StructType.fromDDL(commerce.LANDED_JSON[entity])
+        landed = {"source_file": F.col("_metadata.file_path"), "landed_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz")}
+    else:
+        schema = (spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read).parquet(landing).schema
+        landed = {}
     ingest_files(
         spark,
         landing,
         schema,
-        _bronze_transform(typer, now),
+        lambda files: typer(files.withColumns(landed) if landed else files, now),
         target,
         f"{base}/_checkpoints/bronze_{entity}",
         file_glob=file_glob,
         dedupe_on=[commerce.SOURCE],
         partition_by=partition_by,
         max_files_per_trigger=max_files_per_trigger,
+        fmt=fmt,
     )
     return target
 
@@ -171,7 +181,11 @@ def _merge_stream(spark: SparkSession, bronze_path: str, checkpoint: str, handle
 
 
 def merge_silver(spark: SparkSession, warehouse: str) -> dict[str, str]:
-    """Merge new bronze rows into the four silver tables; returns their roots."""
+    """Merge new bronze rows into the four silver tables; returns their roots.
+
+    Orders and their lines grow without end, so they are partitioned by order date and a
+    batch rewrites only the dates it touches. Customers and products are written whole.
+    """
     base = warehouse.rstrip("/")
     roots = {
         "silver_customers": f"{base}/silver/customers",
@@ -186,8 +200,10 @@ def merge_silver(spark: SparkSession, warehouse: str) -> dict[str, str]:
 
     def orders(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        merge_batch(spark, roots["silver_orders"], batch, batch_id, commerce.merge_orders, partition_by=["order_date_key"])
-        merge_batch(spark, roots["silver_order_items"], batch, batch_id, commerce.merge_items)
+        by_date = {"partition": "order_date_key", "key": "order_id", "partition_of": date_key("order_date")}
+        merge_batch(spark, roots["silver_orders"], batch, batch_id, commerce.merge_orders, **by_date)
+        merge_batch(spark, roots["silver_order_items"], batch, batch_id,
+                    lambda t, b: commerce.merge_items(t, b).withColumn("order_date_key", date_key("order_date")), **by_date)
         batch.unpersist()
 
     def products(batch: DataFrame, batch_id: int) -> None:
@@ -242,17 +258,24 @@ def run_daily_job(
     warehouse: str,
     as_of: dt.date = commerce.DEFAULT_AS_OF,
     now: dt.datetime | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Landing inventory -> bronze -> silver -> gold; returns (table_name, row_count).
 
     ``landing`` is either one folder holding ``shop_orders.parquet``,
     ``shop_customers.parquet`` and ``shop_products.parquet``, or a mapping from
     entity (orders, customers, products) to a folder of that entity's landed files.
+    With ``fmt="json"`` it is a folder with one folder of JSON files for each entity.
     """
     base = warehouse.rstrip("/")
-    if isinstance(landing, dict):
-        folders = dict(landing)
+    now = now or run_time()
+    if fmt == "json":
+        folders = {e: f"{str(landing).rstrip('/')}/{e}" for e in ENTITIES}
         globs: dict[str, str | None] = {e: None for e in ENTITIES}
+        inventory = folder_inventory(spark, str(landing), list(ENTITIES))
+    elif isinstance(landing, dict):
+        folders = dict(landing)
+        globs = {e: None for e in ENTITIES}
         files = None
         for entity, folder in folders.items():
             part = spark.read.parquet(folder).select(F.lit(entity).alias("entity"), F.col("source_file"))
@@ -265,7 +288,7 @@ def run_daily_job(
     write_overwrite(inventory, f"{base}/ops/landing_inventory")
     bronze_paths = {}
     for entity in ("orders", "customers", "products"):
-        bronze_paths[entity] = ingest_bronze(spark, folders[entity], entity, base, now, globs[entity])
+        bronze_paths[entity] = ingest_bronze(spark, folders[entity], entity, base, now, globs[entity], fmt=fmt)
     roots = merge_silver(spark, base)
     gold = rebuild_gold(spark, base, roots, as_of)
 

@@ -348,8 +348,8 @@ FROM silver_customers"""
 )
 
 
-_BRONZE_AUDIT = f"""{_RUN} AS _ingest_timestamp, CAST(CAST(landed_at AS DATE) + INTERVAL 1 DAY AS DATE) AS _ingest_date,
-  source_file AS _source_file"""
+# Bronze rows but for the time of the run that read them.
+_BRONZE_AUDIT = "source_file AS _source_file"
 
 
 def _one_per_file(table: str) -> str:

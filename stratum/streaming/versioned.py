@@ -1,27 +1,45 @@
 """Silver tables kept as versions, for merges on plain Parquet.
 
-Parquet has no row-level MERGE and Spark refuses to overwrite a table it is
-reading, so each micro-batch reads the newest version, merges its changes into it
-and writes the result as the next one. Versions are numbered on their own, not by
-batch, and each names the stream and batch that wrote it: a replayed batch finds its
-version and changes nothing, and a stream that starts anew with another checkpoint
-carries on from the stored rows. Only versions whose write finished are read.
+Parquet has no row-level MERGE and Spark refuses to overwrite files it is reading, so
+each micro-batch writes new files and then a *version*: a small record of which
+folders now make up the table. A partitioned table replaces only the partitions that
+hold rows of the batch's keys; all others stay in place, unread and unwritten.
+
+Versions are numbered on their own, not by batch, and each names the stream and batch
+that wrote it: a replayed batch finds its version and changes nothing, and a stream that
+starts anew with another checkpoint carries on from the stored rows. Files of a write
+that didn't finish belong to no version and are never read.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from stratum.operators.joins import broadcast_if_small
 
 _VERSION = re.compile(r"version-(\d+)-by-(.+)$")
+#: Innermost folder level of the data: which write the files came from.
+WRITE = "_write"
+#: How a partition folder names NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _files(spark: SparkSession, path: str):
+    """A path and its file system, local or remote."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def finished_versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """Version numbers whose write finished, with their writers. Lists the version folders, not their files."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    """Version numbers whose write finished, with their writers. Lists the version records, not the data."""
+    path, files = _files(spark, root)
     if not files.exists(path):
         return {}
     named = [(s.getPath(), _VERSION.match(s.getPath().getName())) for s in files.listStatus(path)]
@@ -34,17 +52,35 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return max(finished_versions(spark, root), default=None)
 
 
-def _folder(root: str, version: int, writer: str) -> str:
+def _record(root: str, version: int, writer: str) -> str:
     return f"{root.rstrip('/')}/version-{version}-by-{writer}"
 
 
-def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
-    """The rows of one version (the newest when ``version`` is None); None when there is none."""
+def _data(root: str) -> str:
+    return f"{root.rstrip('/')}/data"
+
+
+def _read_folders(spark: SparkSession, root: str, schema: T.StructType, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", _data(root)).parquet(*[f"{_data(root)}/{f}" for f in folders])
+    return rows.select(*[F.col(f"`{name}`") for name in schema.names])
+
+
+def version_folders(spark: SparkSession, root: str, version: int | None = None) -> tuple[T.StructType, list[str]] | None:
+    """Schema and data folders of one version (the newest when ``version`` is None); None when there is none."""
     versions = finished_versions(spark, root)
     if not versions:
         return None
     number = max(versions) if version is None else version
-    return spark.read.parquet(_folder(root, number, versions[number]))
+    record = spark.read.parquet(_record(root, number, versions[number])).first()
+    return T.StructType.fromJson(json.loads(record["schema"])), list(record["folders"])
+
+
+def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
+    """The rows of one version (the newest when ``version`` is None); None when there is none."""
+    found = version_folders(spark, root, version)
+    return None if found is None else _read_folders(spark, root, *found)
 
 
 def merge_batch(
@@ -54,17 +90,47 @@ def merge_batch(
     batch_id: int,
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
     stream: str | None = None,
-    partition_by: Sequence[str] = (),
+    partition: str | None = None,
+    key: str | None = None,
+    partition_of: Column | None = None,
 ) -> None:
     """Merge one micro-batch into the versioned table at ``root``, once.
 
     ``stream`` tells streams apart; inside a streaming query it is by default the query's
     own id, which stays the same as long as its checkpoint is kept.
+
+    With ``partition`` (a column of the merged rows), ``merge`` is given only the partitions
+    that hold a ``key`` of the batch or that the batch's rows belong to (``partition_of``,
+    computed from them), and only those are written. It has to treat every key on its own.
     """
     stream = stream or spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
     writer = f"{stream}-{batch_id}"
     versions = finished_versions(spark, root)
     if writer in versions.values():
         return
-    merged = merge(read_version(spark, root), batch)
-    merged.write.mode("overwrite").partitionBy(*partition_by).parquet(_folder(root, max(versions, default=-1) + 1, writer))
+    found = version_folders(spark, root)
+    target, kept = None, []
+    if found is not None:
+        schema, folders = found
+        if partition is not None:
+            touched = _touched(_read_folders(spark, root, schema, folders), batch, partition, key, partition_of)
+            kept = [f for f in folders if f.split("/")[0] not in touched]
+            folders = [f for f in folders if f.split("/")[0] in touched]
+        target = _read_folders(spark, root, schema, folders)
+    merged = merge(target, batch)
+    write = f"w{uuid.uuid4().hex}"
+    merged.withColumn(WRITE, F.lit(write)).write.mode("append").partitionBy(*filter(None, [partition, WRITE])).parquet(_data(root))
+
+    pattern, files = _files(spark, f"{_data(root)}/{'*/' if partition else ''}{WRITE}={write}")
+    new = [s.getPath() for s in files.globStatus(pattern) or []]
+    names = [f"{p.getParent().getName()}/{p.getName()}" if partition else p.getName() for p in new]
+    record = spark.createDataFrame([(merged.schema.json(), kept + names)], "schema string, folders array<string>")
+    record.coalesce(1).write.mode("overwrite").parquet(_record(root, max(versions, default=-1) + 1, writer))
+
+
+def _touched(stored: DataFrame, batch: DataFrame, partition: str, key: str, partition_of: Column) -> set[str]:
+    """Names of the partition folders that a batch can change: at most one row for each partition comes back."""
+    keys = broadcast_if_small(batch.select(key).distinct())
+    held = stored.select(key, partition).join(keys, key, "left_semi").select(partition)
+    values = held.union(batch.select(partition_of.alias(partition))).distinct().collect()
+    return {f"{partition}={NULL_PARTITION if value is None else value}" for (value,) in values}

@@ -18,12 +18,9 @@ from tests.oracle import assert_same_rows
     "query,sql",
     [
         (commerce_job.landing_inventory_report, commerce_sql.COMMERCE_LANDING_INVENTORY),
-        (commerce_job.bronze_orders_report, commerce_sql.BRONZE_ORDERS_INGEST),
-        (commerce_job.bronze_customers_report, commerce_sql.BRONZE_CUSTOMERS_INGEST),
-        (commerce_job.bronze_products_report, commerce_sql.BRONZE_PRODUCTS_INGEST),
         (trips.batch_job_report, trips_sql.TRIPS_BATCH_JOB),
     ],
-    ids=["inventory", "bronze_orders", "bronze_customers", "bronze_products", "trips_job"],
+    ids=["inventory", "trips_job"],
 )
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, which, query, sql):
@@ -31,6 +28,68 @@ def test_matches_reference_sql(spark, data_root, which, query, sql):
     assert_same_rows(query(spark, d), sql, d)
 
 
+@pytest.mark.parametrize(
+    "query,sql",
+    [
+        (commerce_job.bronze_orders_report, commerce_sql.BRONZE_ORDERS_INGEST),
+        (commerce_job.bronze_customers_report, commerce_sql.BRONZE_CUSTOMERS_INGEST),
+        (commerce_job.bronze_products_report, commerce_sql.BRONZE_PRODUCTS_INGEST),
+    ],
+    ids=["orders", "customers", "products"],
+)
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_bronze_matches_reference_sql_and_has_the_time_of_its_run(spark, data_root, which, query, sql):
+    d, before = f"{data_root}/{which}", commerce_job.run_time()
+    bronze = query(spark, d)
+    assert_same_rows(bronze.drop("_ingest_timestamp", "_ingest_date"), sql, d)
+    ((stamp, day),) = bronze.select("_ingest_timestamp", "_ingest_date").distinct().collect()
+    assert before <= stamp <= commerce_job.run_time() and day == stamp.date()
+
+
+def test_json_files_are_read_once_each(spark, data_root, tmp_dir):
+    """A shop's delivery: one JSON file for each record."""
+    landing, tables, n = f"{tmp_dir}/landing", {"orders": "shop_orders", "customers": "shop_customers", "products": "shop_products"}, 6
+
+    def land(first):
+        for entity, table in tables.items():
+            os.makedirs(f"{landing}/{entity}", exist_ok=True)
+            rows = spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").drop("source_file", "landed_at").dropDuplicates([f"{entity[:-1]}_id"])
+            for i, row in enumerate(rows.orderBy(f"{entity[:-1]}_id").limit(first + n).toJSON().collect()[first:]):
+                with open(f"{landing}/{entity}/{first + i}.json", "w") as file:
+                    file.write(row.replace(",", ",\n", 1))
+
+    for runs in (1, 2):
+        land(runs * n - n)
+        counts = {}
+        for _ in range(runs):  # the last time with nothing new
+            counts = {r["table_name"]: r["row_count"] for r in commerce_job.run_daily_job(spark, landing, f"{tmp_dir}/wh", fmt="json").collect()}
+        for name in ("bronze_orders_ingest", "bronze_customers_ingest", "bronze_products_ingest", "silver_customers", "silver_orders", "silver_products_scd2"):
+            assert counts[name] == runs * n, name
+    assert commerce_job.current_silver(spark, f"{tmp_dir}/wh/silver/orders").where("total > 0 and order_date is not null").count() == 2 * n
+
+
+def test_small_batch_leaves_other_partitions_unwritten(spark, tmp_dir):
+    from stratum.streaming.versioned import merge_batch, read_version, version_folders
+
+    root, schema = f"{tmp_dir}/t", "id int, day int, v string"
+
+    def merge(target, batch):
+        return batch if target is None else target.join(batch, "id", "left_anti").unionByName(batch)
+
+    def land(rows, number):
+        merge_batch(spark, root, spark.createDataFrame(rows, schema), number, merge, "s", "day", "id", F.col("day"))
+        return set(version_folders(spark, root)[1])
+
+    first = land([(1, 1, "a"), (2, 1, "a"), (3, 2, "a"), (4, 3, "a"), (5, None, "a")], 0)
+    second = land([(3, 4, "b")], 1)  # moves to another day and leaves its old one empty
+    assert {f.split("/")[0] for f in first - second} == {"day=2"} and {f.split("/")[0] for f in second - first} == {"day=4"}
+    third = land([(5, None, "c"), (6, 1, "c")], 2)
+    assert {f.split("/")[0] for f in third - second} == {"day=1", "day=__HIVE_DEFAULT_PARTITION__"}
+    assert land([(5, None, "c"), (6, 1, "c")], 2) == third
+    rows = sorted(map(tuple, read_version(spark, root).collect()))
+    assert rows == [(1, 1, "a"), (2, 1, "a"), (3, 4, "b"), (4, 3, "a"), (5, None, "c"), (6, 1, "c")]
+
+
 def test_daily_job_counts_and_rerun(spark, sf_dir):
     wh = tempfile.mkdtemp(prefix="stratum-job-")
     first = commerce_job.run_daily_job(spark, sf_dir, wh)
