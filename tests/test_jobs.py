@@ -273,8 +273,8 @@ def test_backlog_in_bounded_micro_batches_gives_the_same_bronze(spark, sf_dir, t
     for low, high in ((dt.datetime(2000, 1, 1), dt.datetime(2025, 3, 1)), (dt.datetime(2025, 3, 1), dt.datetime(2025, 6, 1)),
                       (dt.datetime(2025, 6, 1), dt.datetime(2025, 9, 1)), (dt.datetime(2025, 9, 1), dt.datetime(2100, 1, 1))):
         products.where((F.col("landed_at") >= F.lit(low)) & (F.col("landed_at") < F.lit(high))).write.mode("append").parquet(landing)
-    commerce_job.ingest_bronze(spark, landing, "products", f"{tmp_dir}/a")
-    commerce_job.ingest_bronze(spark, landing, "products", f"{tmp_dir}/b", max_files_per_trigger=1)
+    commerce_job.ingest_bronze(spark, landing, "products", f"{tmp_dir}/a", now=dt.datetime(2026, 1, 1))
+    commerce_job.ingest_bronze(spark, landing, "products", f"{tmp_dir}/b", now=dt.datetime(2026, 1, 1), max_files_per_trigger=1)
     a = commerce_job.bronze_rows(spark, f"{tmp_dir}/a/bronze/products", "products")
     b = commerce_job.bronze_rows(spark, f"{tmp_dir}/b/bronze/products", "products")
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
