@@ -1,10 +1,15 @@
-"""Approximate nearest neighbours by inner product, over balanced posting lists.
+"""Nearest neighbours by inner product, over balanced posting lists where they save work.
 
 A bounded sample of the vectors is halved again and again, always at the median, which gives
 lists of about equal size; their means are the centroids. A graph that links each centroid
 with its nearest ones is searched in memory. Every vector goes to the list of its nearest
 centroid, and if it lies near a boundary, to the next lists as well. A query reads the lists
-whose centroids are not much farther than its nearest one. Scores are exact.
+of its nearest centroids. Scores are exact.
+
+How many lists that takes depends on the vectors, so it is measured: a bounded number of queries
+is compared with all vectors, and every query reads as many lists as hold nearly all neighbours
+found that way. Where that would save less than half of the comparisons, and in small tables,
+each query is compared with all vectors, and the result is exact.
 
 The largest inner product is the nearest point once each vector gets one more component that
 brings all to the same length, so vectors of any length can be searched.
@@ -17,6 +22,8 @@ ids. Lists with too many vectors or queries for one task are searched in parts.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,10 +36,12 @@ from stratum.session import checkpoint_root
 
 #: Vectors the centroids are made from at most, vectors in a list on average, and lists at most.
 SAMPLE, LIST, MOST_LISTS = 50_000, 128, 4096
-#: Nearest centroids that a vector or query looks at.
-VECTOR_LISTS, QUERY_LISTS = 4, 64
-#: A list is used if its centroid's distance is at most this many times the nearest one's; a query reads some in any case.
-VECTOR_RATIO, QUERY_RATIO, LEAST_LISTS = 1.06, 1.35, 8
+#: Lists that a vector is in at most, each with a centroid at most this many times as far as the nearest one.
+VECTOR_LISTS, VECTOR_RATIO = 4, 1.06
+#: Queries compared with all vectors first, the share of their neighbours that the lists read must hold, and lists read at least.
+TRIED, RECALL, LEAST_LISTS = 256, 0.99, 8
+#: Groups that the vectors are dealt into when queries are compared with all, and vectors in each at least (about).
+GROUPS, GROUP = 16, 500
 #: Neighbours of a centroid in the graph, and most vectors of a list, or queries to it, that one task holds (about).
 DEGREE, PART = 24, 50_000
 
@@ -100,6 +109,18 @@ class CentroidGraph:
         order = np.argsort(near, 1, kind="stable")[:, :width]
         return np.take_along_axis(best, order, 1), np.take_along_axis(near, order, 1)
 
+    def lists_of(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """The lists that each vector is in."""
+        found = []
+        for at in range(0, len(vectors), 512):
+            ids, near = self.search(vectors[at : at + 512], VECTOR_LISTS)
+            found += [row[use] for row, use in zip(ids, (near <= VECTOR_RATIO * near[:, :1]) & np.isfinite(near), strict=True)]
+        return found
+
+    def ranked(self, queries: np.ndarray) -> np.ndarray:
+        """All lists for each query, that of the nearest centroid first."""
+        return np.argsort((self.centroids**2).sum(1) - 2 * queries @ self.centroids.T, 1, kind="stable")
+
 
 def _matrix(column: pa.Array) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -115,6 +136,31 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.size("v") == (usual["n"] if usual else 0)).groupBy("id").agg(F.min("v").alias("v"))
 
 
+def true_neighbours(indexed: DataFrame, queries: pa.Table, k: int) -> pa.Table:
+    """query (its row in ``queries``) and v of the ``k`` nearest vectors of each query, compared with all."""
+    names, asked = queries["id"].to_numpy(), _matrix(queries["v"])
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = np.full(len(names), -np.inf)  # what a vector has to exceed to be among the nearest of this task
+        for batch in batches:
+            if not len(batch):
+                continue
+            scores = asked @ _matrix(batch["v"]).T
+            scores[names[:, None] == batch["id"].to_numpy()] = -np.inf
+            take = min(k, len(batch))
+            top = np.argpartition(-scores, take - 1, 1)[:, :take]
+            scores = np.take_along_axis(scores, top, 1)
+            better = scores > least[:, None]
+            if take == k:
+                least = np.maximum(least, scores.min(1))
+            yield pa.RecordBatch.from_arrays([pa.array(np.nonzero(better)[0], pa.int32()), pa.array(scores[better]), batch["v"].take(pa.array(top[better]))], ["query", "score", "v"])
+
+    kind = indexed.schema["v"].dataType.simpleString()
+    found = indexed.select("id", "v").mapInArrow(nearest, f"query int, score double, v {kind}")
+    order = Window.partitionBy("query").orderBy(F.desc("score"))
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query", "v").toArrow()
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """query_id, rank, the neighbour's id and score for each query (rows of ``vectors`` for which ``is_query`` holds, on column ``id``)."""
     checkpoint_root(vectors.sparkSession)
@@ -130,22 +176,27 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
         """All vectors at the length of the longest."""
         return np.concatenate([v, np.sqrt(np.maximum(longest - (v**2).sum(1), 0))[:, None]], 1)
 
-    sample = level(_matrix(indexed.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").toArrow()["v"]))
-    lists = 1 << max(0, int(np.log2(min(count / LIST, len(sample) / 8, MOST_LISTS))) if count > 2 * LIST else 0)
-    graph = CentroidGraph.over(halved(sample, lists))
-
-    def lists_of(points: np.ndarray, width: int, ratio: float, least: int) -> pa.Array:
-        found = []
-        for at in range(0, len(points), 512):
-            ids, near = graph.search(points[at : at + 512], width)
-            chosen = (near <= ratio * near[:, :1]) | (np.arange(near.shape[1]) < least)
-            found += [row[use] for row, use in zip(ids, chosen & np.isfinite(near), strict=True)]
-        return pa.array([x.tolist() for x in found], pa.list_(pa.int32()))
-
-    place = F.arrow_udf(lambda v: lists_of(level(_matrix(v)), VECTOR_LISTS, VECTOR_RATIO, 1), "array<int>")
-    ask = F.arrow_udf(lambda v: lists_of(np.pad(_matrix(v), ((0, 0), (0, 1))), QUERY_LISTS, QUERY_RATIO, LEAST_LISTS), "array<int>")
-    postings = indexed.select("id", "v", F.explode(place("v")).alias("list")).checkpoint()
-    questions = rows.where(is_query).select("id", "v", F.explode(ask("v")).alias("list")).checkpoint()
+    flat = lambda v: np.pad(v, ((0, 0), (0, 1)))  # queries at their own length
+    lists = 1 << max(0, int(np.log2(min(count / LIST, min(count, SAMPLE) / 8, MOST_LISTS))) if count > 2 * LIST else 0)
+    queries = rows.where(is_query).select("id", "v")
+    width = lists
+    if lists > 2 * VECTOR_LISTS * LEAST_LISTS and len(tried := queries.orderBy(F.xxhash64("id"), "id").limit(TRIED).toArrow()):
+        sample = level(_matrix(indexed.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").toArrow()["v"]))
+        graph = CentroidGraph.over(halved(sample, lists))
+        true = true_neighbours(indexed, tried, k)
+        place = np.argsort(graph.ranked(flat(_matrix(tried["v"]))), 1)  # of each list in a query's order
+        needed = sorted(place[query, own].min() + 1 for query, own in zip(true["query"].to_pylist(), graph.lists_of(level(_matrix(true["v"]))), strict=True))
+        width = max(LEAST_LISTS, int(needed[math.ceil(RECALL * len(needed)) - 1]))
+
+    if 2 * VECTOR_LISTS * width < lists:
+        put = F.arrow_udf(lambda v: pa.array([x.tolist() for x in graph.lists_of(level(_matrix(v)))], pa.list_(pa.int32())), "array<int>")
+        ask = F.arrow_udf(lambda v: pa.array(graph.ranked(flat(_matrix(v)))[:, :width].tolist(), pa.list_(pa.int32())), "array<int>")
+    else:
+        groups = max(1, min(GROUPS, count // GROUP))
+        put = lambda _: F.array(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(groups)).cast("int"))
+        ask = lambda _: F.sequence(F.lit(0), F.lit(groups - 1))
+    postings = indexed.select("id", "v", F.explode(put("v")).alias("list")).checkpoint()
+    questions = queries.select("id", "v", F.explode(ask("v")).alias("list")).checkpoint()
     pieces = lambda side, name: side.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias(name))
     split = F.broadcast(pieces(postings, "parts").join(pieces(questions, "shares"), "list"))  # at most MOST_LISTS rows
     each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))

@@ -1,6 +1,8 @@
 """Nearest neighbours against a full comparison."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from stratum.llm.nearest import CentroidGraph, halved, nearest_neighbours
@@ -35,6 +37,18 @@ def test_recall_on_tables(spark, data_root):
     assert np.mean([len({i for i, _ in got[q]} & {i for i, _ in want[q]}) / 20 for q in want]) >= 0.9
 
 
+@pytest.mark.parametrize("spread", [0.25, 4.0])
+def test_recall_with_hundreds_of_lists(spark, monkeypatch, spread):
+    """In groups of vectors, where lists save work, and without groups, where they don't."""
+    monkeypatch.setattr("stratum.llm.nearest.LIST", 32)
+    r = np.random.default_rng(5)
+    v = (r.normal(size=(300, 32))[r.integers(0, 300, 17_000)] + spread * r.normal(size=(17_000, 32))).astype(np.float32)
+    df = spark.createDataFrame(pa.table({"vec_id": np.arange(len(v)), "embedding": pa.array(list(v))}))
+    got, want = results(nearest_neighbours(df, F.col("id") % 100 == 0)), brute(list(enumerate(v)), range(0, len(v), 100), 20)
+    assert got.keys() == want.keys() and all(len(x) == 20 for x in got.values())
+    assert np.mean([len({i for i, _ in got[q]} & {i for i, _ in want[q]}) / 20 for q in want]) >= 0.98
+
+
 def test_small_and_odd_vectors_are_exact(spark):
     r = np.random.default_rng(1)
     rows = [(i, (r.normal(size=4) * r.choice([0.1, 1, 5])).astype(np.float32).tolist()) for i in range(40)]
