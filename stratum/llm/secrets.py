@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,12 +27,13 @@ KINDS = ("assign", "access", "hex", "context")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Wider credential contexts; the value is one run without white space or quotes.
+#: Wider credential contexts, up to the value: one run without white space or quotes. What one context takes for its value can be the next context.
 CONTEXT = re.compile(
     r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|credentials?|secret|token|bearer|auth(?:orization)?|(?:api|access|private|secret|client)[ _-]?(?:key|id|secret))"""
-    r"""["']?(?:\x20*(?:[:=]|=>|->)\x20*|\x20+(?:is\x20+)?)["']?(?P<value>[^\s"'<>,;]{8,})""",
+    r"""["']?(?:\x20*(?:[:=]|=>|->)\x20*|\x20+(?:is\x20+)?)["']?(?=[^\s"'<>,;]{8})""",
     re.IGNORECASE | re.ASCII,
 )
+VALUE = re.compile(r"""[^\s"'<>,;]+""", re.ASCII)
 #: What a text with any finding has: one fast look that spares most texts the patterns above.
 HINTS = (r"(?i)pass|pwd|secret|token|bearer|auth|credential|api_?key|(access|private|client|api)[ _-]?(key|id)", r"AKIA|[0-9a-f]{24}")
 #: Guesses (as a power of ten) from which a value in context counts as a secret, and the kinds of characters it needs.
@@ -106,13 +109,19 @@ def find_secrets(text: str) -> list[tuple[int, int, int, float]]:
         found += [(m.start(), 0, m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
-    taken = [(start, end) for start, _, end, _ in found]
-    for m in CONTEXT.finditer(text):
-        value = m["value"].rstrip(".)!?")
+    taken = sorted(start for start, *_ in found)
+    until = list(accumulate((end for _, _, end, _ in sorted(found)), max))
+    run = judged = 0  # ends of the last value seen and of the last one judged; what ends a cheap value is cheap too
+    for start in (m.end() for m in CONTEXT.finditer(text)):
+        if start >= run:
+            run = VALUE.match(text, start).end()
+        before = bisect_left(taken, run)
+        if start < judged or before and until[before - 1] > start:
+            continue
+        judged, value = run, text[start:run].rstrip(".)!?")
         kinds = any(c.isdigit() for c in value) + any(c.isupper() for c in value[1:]) + any(c.islower() for c in value) + any(not c.isalnum() for c in value.strip("-"))
-        end = m.start("value") + len(value)
-        if len(value) >= 8 and kinds > MIXED and any(c.isdigit() for c in value) and not any(a < end and m.start("value") < b for a, b in taken) and guess_cost(value) >= COSTLY:
-            found.append((m.start("value"), 3, end, value))
+        if len(value) >= 8 and kinds >= MIXED and any(c.isdigit() for c in value) and guess_cost(value) >= COSTLY:
+            found.append((start, 3, start + len(value), value))
     return [(start, kind, end, guess_cost(value)) for start, kind, end, value in sorted(found)]
 
 
