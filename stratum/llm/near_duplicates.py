@@ -16,7 +16,7 @@ with one of 1e-7. Each confirmed link is exact.
 
 Defined cases: null and wordless texts have no shingles and link with nothing; a text shorter
 than a shingle has one, its whole word sequence; rows without id stay alone, with a null
-component; repeated rows are in one component.
+component; repeated rows are in one component; different texts may share an id.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.llm.texts import mixed, row_ranges, utf8, word_hashes
@@ -113,9 +113,14 @@ def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return common > 0 and 100 * common >= percent * (len(x) + len(y) - common)
 
 
-def texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these ids. While the ids are few enough to broadcast, only those documents are shuffled later."""
-    return documents.join(broadcast_if_small(ids.distinct()), "id", "left_semi")
+def node_of(text_hash: Column) -> Column:
+    """What names a row, and by its smallest row a class: ordered by id, and apart for different texts with one id."""
+    return F.struct(F.col("id"), text_hash.alias("text_hash"))
+
+
+def texts_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node and text of these nodes. While they are few enough to broadcast, only their documents are shuffled later."""
+    return documents.select(node_of(F.xxhash64("text")).alias("node"), "text").join(broadcast_if_small(nodes.distinct()), "node", "left_semi")
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -128,8 +133,8 @@ def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size:
     def linked(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([_linked(x, y, percent) for x, y in zip(shingle_sets(a, size), shingle_sets(b, size), strict=True)], pa.bool_())
 
-    own = texts_of(documents, near.select(F.explode(F.array("a", "b")).alias("id")))
-    text = lambda name: own.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
+    own = texts_of(documents, near.select(F.explode(F.array("a", "b")).alias("node")))
+    text = lambda name: own.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
     return near.join(text("b"), "b").join(text("a"), "a").where(F.arrow_udf(linked, "boolean")("text_a", "text_b")).select("a", "b").distinct()
 
 
@@ -155,10 +160,11 @@ def _links_between(group: pa.Table, size: int, percent: int) -> pa.Table:
 
     A pair is looked at only while its components are apart, the most alike first, so a group has fewer links than members.
     """
-    node, part, count, block = (group[name].to_numpy() for name in ("node", "component", "n_shingles", "block"))
+    count, block = (group[name].to_numpy() for name in ("n_shingles", "block"))
     left, right = group["left"][0].as_py(), group["right"][0].as_py()
     sketch, sets = _sketches(group["sketch"]), list(shingle_sets(group["text"].combine_chunks(), size))
-    _, part = np.unique(part, return_inverse=True)  # from here on, the component that each member has come to
+    fields = np.stack([field.to_numpy() for field in group["component"].combine_chunks().flatten()], 1)
+    part = np.unique(fields, axis=0, return_inverse=True)[1].ravel()  # from here on, the component that each member has come to
     found = []
     rows, others = np.flatnonzero(block == left), np.flatnonzero(block == right)
     for row in rows:
@@ -167,9 +173,9 @@ def _links_between(group: pa.Table, size: int, percent: int) -> pa.Table:
         alike = (sketch[to] == sketch[row]).sum(1)
         for other in to[np.argsort(-alike, kind="stable")][: (alike >= least_agreement(percent)).sum()]:
             if part[other] != part[row] and _linked(sets[row], sets[other], percent):
-                found.append(sorted((int(node[row]), int(node[other]))))
+                found.append((row, other))
                 part[part == part[other]] = part[row]
-    return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
+    return pa.table({name: group["node"].take(pa.array([x[i] for x in found], pa.int64())) for i, name in enumerate("ab")})
 
 
 def links_across(shared: DataFrame, classes: DataFrame, components: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -183,19 +189,19 @@ def links_across(shared: DataFrame, classes: DataFrame, components: DataFrame, d
     chosen = members.join(buckets.select("band", blocks.alias("blocks")), "band").withColumn("block", F.pmod(F.xxhash64("node", F.lit(3)), "blocks").cast("int")).checkpoint()
     pairs = chosen.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pairs = pairs.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}).drop("other", "blocks")
-    texts = texts_of(documents, chosen.select(F.col("node").alias("id"))).withColumnRenamed("id", "node")
+    texts = texts_of(documents, chosen.select("node"))
     full = pairs.join(classes.select("node", "n_shingles", "sketch"), "node").join(texts, "node")
-    return full.groupBy("band", "left", "right").applyInArrow(lambda group: _links_between(group, size, percent), "a long, b long").distinct()
+    return full.groupBy("band", "left", "right").applyInArrow(lambda group: _links_between(group, size, percent), full.select(F.col("node").alias("a"), F.col("node").alias("b")).schema).distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: ``id_col``, text_hash, n_shingles, component_id (smallest id reachable over links) and kept (it is that one)."""
+    """Per row: ``id_col``, text_hash, n_shingles, component_id (smallest id reachable over links) and kept (it is the row with that id)."""
     checkpoint_root(documents.sparkSession)
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = F.arrow_udf(lambda column: signatures(column, shingle), "n_shingles long, class binary, sketch binary, bands array<long>")
     signed = rows.select("id", F.xxhash64("text").alias("text_hash"), described("text").alias("s")).select("id", "text_hash", "s.*").checkpoint()
     classes = signed.where("id is not null and n_shingles > 0").groupBy("class").agg(
-        F.min("id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")
+        F.min(node_of(F.col("text_hash"))).alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")
     ).checkpoint()
 
     members = classes.select("node", F.explode("bands").alias("band"))
@@ -212,10 +218,9 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     whole = classes.select("class", "node").join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
     whole = whole.join(second, "component", "left").select("class", F.coalesce("whole", "component").alias("component"))
     out = signed.drop("sketch", "bands").join(whole, "class", "left")
-    component = F.when(F.col("id").isNotNull(), F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id")))
-    return out.select(
-        F.col("id").alias(id_col), "text_hash", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")
-    )
+    component = F.when(F.col("id").isNotNull(), F.when(F.col("n_shingles") > 0, F.col("component.id")).otherwise(F.col("id")))
+    first_row = F.when(F.col("id").isNotNull(), F.col("component") == node_of(F.col("text_hash")))
+    return out.select(F.col("id").alias(id_col), "text_hash", "n_shingles", component.alias("component_id"), F.coalesce(first_row, F.lit(True)).alias("kept"))
 
 
 def component_report(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

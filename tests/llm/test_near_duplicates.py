@@ -72,6 +72,13 @@ def test_one_row_of_each_group_stays(spark):
     assert drop_near_duplicates(df.limit(0)).collect() == near_duplicates(df.limit(0)).collect() == []
 
 
+def test_texts_that_share_an_id_stay_apart(spark):
+    words = [f"w{i}" for i in range(80)]
+    copied, near, alone = " ".join(words), " ".join([*words[:-1], "end"]), " ".join(reversed(words))
+    df = spark.createDataFrame([(1, copied, 0), (5, near, 0), (5, alone, 0), (7, alone + " more", 0), (8, alone.upper(), 0)], DOCS)
+    assert sorted((r.doc_id, r.text) for r in drop_near_duplicates(df).collect()) == [(1, copied), (5, alone)]
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200, 201), (201, 202), (202, 200), (7, 7), (300, 300)]
     random.Random(1).shuffle(links)
