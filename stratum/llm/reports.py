@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import context_tree, decontaminate, mixing, near_duplicates, nearest, quality, secrets, token_counts, toxicity
+from stratum.llm import context_tree, decontaminate, divergence, mixing, near_duplicates, nearest, packing, quality, secrets, token_counts, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,10 +19,25 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def default_tokenizer() -> str:
+    """``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Exact token counts; the tokenizer is by default ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
-    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return token_counts.token_report(table(spark, folder, "documents"), file)
+    """Exact token counts."""
+    return token_counts.token_report(table(spark, folder, "documents"), tokenizer_file or default_tokenizer())
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    pieces = packing.token_pieces(table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file or default_tokenizer())
+    return packing.pack(pieces)
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the vocabularies of the sources differ, and which terms each overuses."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
