@@ -21,13 +21,15 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.texts import row_ranges, utf8
+from stratum.llm.texts import utf8
 from stratum.session import checkpoint_root
 
 #: Tokens of a sequence.
@@ -36,8 +38,10 @@ LENGTH = 2048
 GROUP = 20_000
 #: Ways to give pieces back that the local search looks at in each sequence, and its steps in a group.
 RETURNS, SEARCH_STEPS = 24, 5_000
-#: A worker forgets its words' ids when it knows this many.
-MOST_WORDS = 1_000_000
+#: A worker forgets its words' ids when it knows this many, and doesn't keep those of longer words (in bytes).
+MOST_WORDS, LONG_WORD = 1_000_000, 64
+#: Marks that often follow a word.
+ENDS = b".,;:!?*%$"
 _workers: dict[str, WordIds] = {}
 
 
@@ -54,15 +58,34 @@ class WordIds(dict):
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         if ids(" a \n b.c ") != ids("a") + ids("b.c"):
             raise ValueError("the tokenizer keeps white space or joins words across it")
-
-    def learn(self, words: set[bytes]) -> None:
-        if len(self) + len(words) > MOST_WORDS:
-            self.clear()
-        new = [word for word in words if word not in self]
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(part, encoded, strict=True))
+        ends, letters = [*map(chr, ENDS), ENDS.decode()], "abcdefghijklmnopqrstuvwxyz"
+        self.ends = ENDS if all(ids(word + end) == ids(word) + ids(end) for word in ("ab", "it's", "7") for end in ends) else b""
+        # Where plain words reach the model unchanged, it can be asked directly, which is faster.
+        self.plain = all(ids(word) == self._of_model(word) for word in (*letters, letters, letters[::-1], "the", "tokens"))
+
+        self.caseless = ids(letters.upper()) == ids(letters) and ids("The Ends") == ids("the ends")
+
+    def of_text(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, (text.lower() if self.caseless else text).split()))
+
+    def _of_model(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
+
+    def __missing__(self, word: bytes) -> bytes:
+        """Encodes a word. Marks at its end are encoded apart where the tokenizer cuts there, so each word needs it only once."""
+        stem = word.rstrip(self.ends)
+        if len(stem) < len(word) and stem[-1:].isalnum():
+            return self[stem] + self[word[len(stem) :]]
+        if self.plain and word.isalpha() and word.islower():
+            ids = self._of_model(word.decode())
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        encoded = array("I", ids).tobytes()
+        if len(word) <= LONG_WORD:
+            if len(self) >= MOST_WORDS:
+                self.clear()
+            self[word] = encoded
+        return encoded
 
 
 def _cut(column: pa.Array, definition: str, length: int, end_id: int, with_ids: bool) -> pa.Array:
@@ -73,19 +96,16 @@ def _cut(column: pa.Array, definition: str, length: int, end_id: int, with_ids:
     known, end = _workers[definition], np.array([end_id], "<u4").tobytes()
     data, offsets = utf8(column)
     rows, starts, lengths, sums, ids = [0], [], [], [], []
-    for first, last in row_ranges(offsets):
-        texts = [data[a:b].tobytes().split() for a, b in zip(offsets[first:last], offsets[first + 1 : last + 1], strict=True)]
-        known.learn({word for text in texts for word in text})
-        for text in texts:
-            whole = b"".join(map(known.__getitem__, text)) + end
-            for at in range(0, len(whole), 4 * length):
-                piece = whole[at : at + 4 * length]
-                starts.append(at // 4)
-                lengths.append(len(piece) // 4)
-                sums.append(zlib.crc32(piece))
-                if with_ids:
-                    ids.append(np.frombuffer(piece, "<u4").astype(np.int32))
-            rows.append(len(starts))
+    for first, last in pairwise(offsets.tolist()):
+        whole = known.of_text(data[first:last].tobytes()) + end
+        for at in range(0, len(whole), 4 * length):
+            piece = whole[at : at + 4 * length]
+            starts.append(at // 4)
+            lengths.append(len(piece) // 4)
+            sums.append(zlib.crc32(piece))
+            if with_ids:
+                ids.append(np.frombuffer(piece, "<u4").astype(np.int32))
+        rows.append(len(starts))
     fields = {"start": pa.array(starts, pa.int64()), "length": pa.array(lengths, pa.int64()), "ids_crc32": pa.array(sums, pa.int64())}
     if with_ids:
         fields["ids"] = pa.array(ids, pa.list_(pa.int32()))
@@ -162,31 +182,34 @@ class Sequences:
         used, needed, steps = sum(map(bool, self.members)), self.needed(), SEARCH_STEPS
         if used <= needed:
             return
-        self.returns, self.sizes = [[]] * len(self.members), np.zeros((len(self.members), RETURNS), np.int64)
-        for i in range(len(self.members)):
-            self._note(i)
+        self.underfull = [i for i, fill in enumerate(self.fill) if fill < self.capacity]
+        self.returns, self.sizes = [[]] * len(self.underfull), np.zeros((len(self.underfull), RETURNS), np.int64)
+        for row in range(len(self.underfull)):
+            self._note(row)
         changed = True
         while changed:
             changed = False
-            for donor in sorted(range(len(self.members)), key=self.fill.__getitem__):
-                while 0 < self.fill[donor] < self.capacity and steps and self._step(donor):
+            for donor in sorted(range(len(self.underfull)), key=lambda row: self.fill[self.underfull[row]]):
+                while 0 < self.fill[self.underfull[donor]] < self.capacity and steps and self._step(donor):
                     changed, steps = True, steps - 1
-                    used -= not self.fill[donor]
+                    used -= not self.fill[self.underfull[donor]]
                     if used <= needed:
                         return
 
-    def _note(self, i: int) -> None:
-        """What sequence ``i`` can give back for a piece: nothing, one of its pieces or two, in different sizes."""
-        some = list({self.lengths[piece]: piece for piece in self.members[i]}.values())
-        options = [[], *([x] for x in some), *([x, y] for n, x in enumerate(some) for y in some[n + 1 :])] if self.members[i] else []
-        self.returns[i] = options[:RETURNS]
-        self.sizes[i] = self.capacity  # more than any gift: no option
-        self.sizes[i, : len(self.returns[i])] = [sum(map(self.lengths.__getitem__, option)) for option in self.returns[i]]
+    def _note(self, row: int) -> None:
+        """What an underfull sequence can give back for a piece: nothing, one of its pieces or two, in different sizes."""
+        members = self.members[self.underfull[row]]
+        some = list({self.lengths[piece]: piece for piece in members}.values())
+        options = [[], *([x] for x in some), *([x, y] for n, x in enumerate(some) for y in some[n + 1 : n + RETURNS])] if members else []
+        self.returns[row] = options[:RETURNS]
+        self.sizes[row] = self.capacity  # more than any gift: no option
+        self.sizes[row, : len(self.returns[row])] = [sum(map(self.lengths.__getitem__, option)) for option in self.returns[row]]
 
     def _step(self, donor: int) -> bool:
         """The move or exchange that raises the squared fills most; False when none does."""
-        fill = np.array(self.fill)[:, None]
-        free = np.where(np.arange(len(fill))[:, None] == donor, 0, self.capacity - fill)
+        fill = np.array([self.fill[i] for i in self.underfull])[:, None]
+        free = self.capacity - fill
+        free[donor] = 0
         best, step = 0, None
         for given, size in zip(self.returns[donor][1:], self.sizes[donor, 1:].tolist(), strict=False):
             flow = size - self.sizes
@@ -198,6 +221,7 @@ class Sequences:
             return False
         into, given, taken = step
         for source, target, pieces in ((donor, into, given), (into, donor, taken)):
+            source, target = self.underfull[source], self.underfull[target]
             for piece in pieces:
                 self.members[source].remove(piece)
                 self.members[target].append(piece)
