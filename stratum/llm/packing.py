@@ -20,6 +20,7 @@ they occur; special strings inside texts are treated as the tokenizer does by de
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from itertools import pairwise
@@ -41,7 +42,9 @@ RETURNS, SEARCH_STEPS = 24, 5_000
 #: A worker forgets its words' ids when it knows this many, and doesn't keep those of longer words (in bytes).
 MOST_WORDS, LONG_WORD = 1_000_000, 64
 #: Marks that often follow a word.
-ENDS = b".,;:!?*%$"
+ENDS = b".,;:!?*%$#&)"
+#: Ends in a letter from À to ÿ, in UTF-8.
+LATIN_END = re.compile(rb"\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]$")
 _workers: dict[str, WordIds] = {}
 
 
@@ -58,29 +61,29 @@ class WordIds(dict):
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         if ids(" a \n b.c ") != ids("a") + ids("b.c"):
             raise ValueError("the tokenizer keeps white space or joins words across it")
-        ends, letters = [*map(chr, ENDS), ENDS.decode()], "abcdefghijklmnopqrstuvwxyz"
-        self.ends = ENDS if all(ids(word + end) == ids(word) + ids(end) for word in ("ab", "it's", "7") for end in ends) else b""
-        # Where plain words reach the model unchanged, it can be asked directly, which is faster.
-        self.plain = all(ids(word) == self._of_model(word) for word in (*letters, letters, letters[::-1], "the", "tokens"))
-
-        self.caseless = ids(letters.upper()) == ids(letters) and ids("The Ends") == ids("the ends")
+        self.ends = ENDS if all(ids(word + end) == ids(word) + ids(end) for word in ("ab", "it's", "é", "7") for end in (*map(chr, ENDS), ENDS.decode())) else b""
+        # Where words of Latin letters reach the model whole, it can be asked directly, which is faster.
+        letters = "".join(c for c in map(chr, range(256)) if c.isalpha() and c.islower())
+        seen = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda c: [(c, None)]
+        self.seen = {ord(c): "".join(part for part, _ in seen(c)) for c in letters}
+        self.plain = all(ids(word) == self._of_model(word) for word in (*letters, letters, letters[::-1], "the", "über", "été"))
+        self.caseless = ids(letters[:26].upper()) == ids(letters[:26]) and ids("The Ends") == ids("the ends")
 
     def of_text(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, (text.lower() if self.caseless else text).split()))
 
     def _of_model(self, word: str) -> list[int]:
-        return [token.id for token in self.tokenizer.model.tokenize(word)]
+        return [token.id for token in self.tokenizer.model.tokenize(word.translate(self.seen))]
 
     def __missing__(self, word: bytes) -> bytes:
         """Encodes a word. Marks at its end are encoded apart where the tokenizer cuts there, so each word needs it only once."""
         stem = word.rstrip(self.ends)
-        if len(stem) < len(word) and stem[-1:].isalnum():
-            return self[stem] + self[word[len(stem) :]]
-        if self.plain and word.isalpha() and word.islower():
-            ids = self._of_model(word.decode())
+        if len(stem) < len(word) and (stem[-1:].isalnum() or LATIN_END.search(stem)):
+            encoded = self[stem] + self[word[len(stem) :]]
         else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        encoded = array("I", ids).tobytes()
+            text = word.decode()
+            latin = self.plain and text.isalpha() and text.islower() and max(text) <= "ÿ"
+            encoded = array("I", self._of_model(text) if latin else self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(word) <= LONG_WORD:
             if len(self) >= MOST_WORDS:
                 self.clear()
