@@ -59,9 +59,10 @@ def test_latest_and_earliest_per_key_with_nulls(spark):
 
 
 def test_hot_key_is_combined_before_the_shuffle(spark):
-    # One key holds most rows; the plan must aggregate partially before exchanging.
+    # One key holds most rows; each task has to keep only its best row before exchanging.
     df = spark.range(0, 20000).select(F.when(F.col("id") % 10 < 8, F.lit(0)).otherwise(F.col("id")).alias("k"), "id")
-    assert "partial_max_by" in plan_text(latest_per_key(df, ["k"], [F.col("id")]))
+    tree = plan_text(latest_per_key(df, ["k"], [F.col("id")]), "simple")
+    assert "WindowGroupLimit" in tree.split("Exchange")[-1]
 
 
 def test_half_up_rounding_is_exact(spark):

@@ -49,9 +49,11 @@ def test_trip_plan_pushes_range_and_broadcasts_zones(spark, sf_dir):
     ids=["daily", "journeys", "silver_customers", "cohorts"],
 )
 def test_fact_rows_are_not_gathered_in_one_task(spark, sf_dir, query):
-    # A single-partition exchange may only appear after aggregation has reduced the rows.
-    plan = plan_text(query(spark, sf_dir))
-    assert "Exchange SinglePartition" not in plan.split("HashAggregate")[-1] or "SinglePartition" not in plan
+    # A single task may only gather rows that an aggregate or a limit has reduced.
+    lines = plan_text(query(spark, sf_dir), "simple").splitlines()
+    assert any("Exchange hashpartitioning" in line for line in lines)
+    gathered = [below for line, below in zip(lines, lines[1:]) if "Exchange SinglePartition" in line]
+    assert all("partial_" in below or "Limit" in below for below in gathered)
 
 
 def test_geography_counts_without_row_doubling(spark, sf_dir):
