@@ -151,6 +151,7 @@ def scd2_apply(
     surrogate: str = "product_key",
     updated_col: str = "_updated_at",
     numbered: bool = True,
+    last_key: int | None = None,
 ) -> DataFrame:
     """Type-2 history.
 
@@ -162,7 +163,8 @@ def scd2_apply(
     New versions take ``effective_col`` as ``effective_date`` and surrogate keys
     that continue after the largest existing one, increasing with run then key.
     Numbering sorts and checkpoints the new versions; ``numbered=False`` leaves their
-    keys NULL, for results that neither store nor return them.
+    keys NULL, for results that neither store nor return them. A ``history`` that holds only the
+    open versions of some keys is enough when ``last_key``, the largest existing surrogate key, is given.
 
     ``columns`` are the business columns of a version (key included). After the
     per-run reduction a key has at most one row per run, so the window that
@@ -213,8 +215,9 @@ def scd2_apply(
 
     if numbered:
         # The largest existing surrogate key is one scalar, read with a single aggregate.
-        start = int(max_key.first()["_max_key"]) if max_key is not None else 0
-        inserted = number_rows(inserted, [F.col(RUN), F.col(key)], name=surrogate, start=start)
+        if last_key is None:
+            last_key = int(max_key.first()["_max_key"]) if max_key is not None else 0
+        inserted = number_rows(inserted, [F.col(RUN), F.col(key)], name=surrogate, start=last_key)
     else:
         inserted = inserted.withColumn(surrogate, F.lit(None).cast("long"))
 

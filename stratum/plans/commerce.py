@@ -415,7 +415,7 @@ def product_changes(bronze: DataFrame) -> DataFrame:
     )
 
 
-def merge_products(history: DataFrame | None, bronze: DataFrame, numbered: bool = True) -> DataFrame:
+def merge_products(history: DataFrame | None, bronze: DataFrame, numbered: bool = True, last_key: int | None = None) -> DataFrame:
     """Type-2 products: a new version when price or stock changes. Without ``numbered``, new versions have no key."""
     changes = product_changes(bronze)
     return scd2_apply(
@@ -429,6 +429,7 @@ def merge_products(history: DataFrame | None, bronze: DataFrame, numbered: bool
         ties=[LANDED, SOURCE],
         version="date_modified",
         numbered=numbered,
+        last_key=last_key,
     ).select(*PRODUCT_HISTORY_COLUMNS)
 
 

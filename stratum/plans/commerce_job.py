@@ -2,8 +2,8 @@
 merges, then gold mart rebuilds.
 
 Every stage is restartable. Bronze streams remember the files they read; silver
-streams remember the bronze rows they merged and keep one table version per
-micro-batch; gold marts are rebuilt from the newest silver versions. Running the
+streams remember the bronze rows they merged, and a repeated micro-batch counts
+once; gold marts are rebuilt from the silver tables. Running the
 job again with no new files reads nothing new, changes no silver table and
 rebuilds the same marts.
 
@@ -27,7 +27,7 @@ from stratum.functions.timefn import date_key
 from stratum.plans import commerce
 from stratum.sources import read_table, write_overwrite
 from stratum.streaming.ingest import ingest_files, landed_stream
-from stratum.streaming.versioned import merge_batch, read_version
+from stratum.streaming.keyed import merge_batch, read_keyed
 
 # Landing entities and the landed table (or folder) holding their files.
 ENTITIES = {"orders": "shop_orders", "customers": "shop_customers", "products": "shop_products"}
@@ -160,6 +160,9 @@ def bronze_rows(spark: SparkSession, path: str, entity: str) -> DataFrame:
 # ---------------------------------------------------------------- silver
 
 
+SILVER = {"silver_customers": "customers", "silver_orders": "orders", "silver_order_items": "order_items", "silver_products_scd2": "products"}
+
+
 def _merge_stream(spark: SparkSession, bronze_path: str, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     schema = spark.read.parquet(bronze_path).schema
     stream = landed_stream(spark, bronze_path, schema)
@@ -183,31 +186,33 @@ def _merge_stream(spark: SparkSession, bronze_path: str, checkpoint: str, handle
 def merge_silver(spark: SparkSession, warehouse: str) -> dict[str, str]:
     """Merge new bronze rows into the four silver tables; returns their roots.
 
-    Orders and their lines grow without end, so they are partitioned by order date and a
-    batch rewrites only the dates it touches. Customers and products are written whole.
+    Orders and their lines are partitioned by order date and a batch rewrites only the dates it touches. Customers and
+    open product versions lie in buckets of their key, of which a batch rewrites those of its keys. Closed product
+    versions are only ever added.
     """
     base = warehouse.rstrip("/")
-    roots = {
-        "silver_customers": f"{base}/silver/customers",
-        "silver_orders": f"{base}/silver/orders",
-        "silver_order_items": f"{base}/silver/order_items",
-        "silver_products_scd2": f"{base}/silver/products",
-    }
+    roots = {name: f"{base}/silver/{folder}" for name, folder in SILVER.items()}
 
     def customers(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, roots["silver_customers"], batch, batch_id,
-                    lambda t, b: commerce.merge_customers(t.drop("_is_current") if t is not None else None, b))
+                    lambda t, b: commerce.merge_customers(t.drop("_is_current") if t is not None else None, b), "customer_id")
 
     def orders(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        by_date = {"partition": "order_date_key", "key": "order_id", "partition_of": date_key("order_date")}
+        by_date = {"key": "order_id", "partition": "order_date_key", "partition_of": date_key("order_date")}
         merge_batch(spark, roots["silver_orders"], batch, batch_id, commerce.merge_orders, **by_date)
         merge_batch(spark, roots["silver_order_items"], batch, batch_id,
                     lambda t, b: commerce.merge_items(t, b).withColumn("order_date_key", date_key("order_date")), **by_date)
         batch.unpersist()
 
     def products(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, roots["silver_products_scd2"], batch, batch_id, commerce.merge_products)
+        def merge(opened: DataFrame | None, changes: DataFrame) -> DataFrame:
+            # The newest version of all is always an open one, so it has the largest key.
+            stored = read_keyed(spark, roots["silver_products_scd2"], "product_id", closed=False) if opened is not None else None
+            last = stored.agg(F.max("product_key")).first()[0] if stored is not None else 0
+            return commerce.merge_products(opened, changes, last_key=last or 0)
+
+        merge_batch(spark, roots["silver_products_scd2"], batch, batch_id, merge, "product_id", current="is_current")
 
     _merge_stream(spark, f"{base}/bronze/customers", f"{base}/_checkpoints/silver_customers", customers)
     _merge_stream(spark, f"{base}/bronze/orders", f"{base}/_checkpoints/silver_orders", orders)
@@ -216,18 +221,16 @@ def merge_silver(spark: SparkSession, warehouse: str) -> dict[str, str]:
 
 
 def current_silver(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of a versioned silver table."""
-    out = read_version(spark, root)
-    if out is None:
-        raise RuntimeError(f"no version of {root} has been written")
-    return out
+    """All rows of a silver table."""
+    keys = {"customers": ("customer_id",), "orders": ("order_id", "order_date_key"), "order_items": ("order_id", "order_date_key"), "products": ("product_id",)}
+    return read_keyed(spark, root, *keys[root.rsplit("/", 1)[-1]])
 
 
 # ---------------------------------------------------------------- gold and the job
 
 
 def rebuild_gold(spark: SparkSession, warehouse: str, roots: dict[str, str], as_of: dt.date) -> dict[str, str]:
-    """Rebuild the nine marts from the newest silver versions; returns their paths."""
+    """Rebuild the nine marts from the silver tables; returns their paths."""
     base = warehouse.rstrip("/")
     customers = current_silver(spark, roots["silver_customers"])
     orders = current_silver(spark, roots["silver_orders"])

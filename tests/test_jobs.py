@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from stratum.operators.merge import scd2_apply
 from stratum.plans import commerce, commerce_job, commerce_sql, trips, trips_sql, webhook_job, webhooks_sql
 from stratum.streaming.ingest import SchemaConflict, ingest_with_evolution, read_table, widened_schema
+from stratum.streaming.keyed import merge_batch, read_keyed
 from tests.oracle import assert_same_rows
 
 
@@ -68,28 +72,61 @@ def test_json_files_are_read_once_each(spark, data_root, tmp_dir):
     assert commerce_job.current_silver(spark, f"{tmp_dir}/wh/silver/orders").where("total > 0 and order_date is not null").count() == 2 * n
 
 
-def test_small_batch_leaves_other_partitions_unwritten(spark, tmp_dir):
-    from stratum.streaming.versioned import merge_batch, read_version, version_folders
+def written(table, files={}):
+    """Partitions of a table that have new files since the last call."""
+    now = {f for f in glob.glob(f"{table}/*/*.parquet")}
+    new, files[table] = now - files.get(table, set()), now
+    return {f.split("/")[-2] for f in new}
+
 
-    root, schema = f"{tmp_dir}/t", "id int, day int, v string"
+def test_small_batch_leaves_other_partitions_unwritten(spark, tmp_dir):
+    table, schema = f"{tmp_dir}/t", "id int, day int, v string"
 
     def merge(target, batch):
         return batch if target is None else target.join(batch, "id", "left_anti").unionByName(batch)
 
     def land(rows, number):
-        merge_batch(spark, root, spark.createDataFrame(rows, schema), number, merge, "s", "day", "id", F.col("day"))
-        return set(version_folders(spark, root)[1])
-
-    first = land([(1, 1, "a"), (2, 1, "a"), (3, 2, "a"), (4, 3, "a"), (5, None, "a")], 0)
-    second = land([(3, 4, "b")], 1)  # moves to another day and leaves its old one empty
-    assert {f.split("/")[0] for f in first - second} == {"day=2"} and {f.split("/")[0] for f in second - first} == {"day=4"}
-    third = land([(5, None, "c"), (6, 1, "c")], 2)
-    assert {f.split("/")[0] for f in third - second} == {"day=1", "day=__HIVE_DEFAULT_PARTITION__"}
-    assert land([(5, None, "c"), (6, 1, "c")], 2) == third
-    rows = sorted(map(tuple, read_version(spark, root).collect()))
+        merge_batch(spark, table, spark.createDataFrame(rows, schema), number, merge, "id", "day", F.col("day"), stream="s")
+        return written(table)
+
+    land([(1, 1, "a"), (2, 1, "a"), (3, 2, "a"), (4, 3, "a"), (5, None, "a")], 0)
+    assert land([(3, 4, "b")], 1) == {"day=2", "day=4"}  # moves to another day and leaves its old one empty
+    assert land([(5, None, "c"), (6, 1, "c")], 2) == {"day=1", "day=__HIVE_DEFAULT_PARTITION__"}
+    land([(5, None, "c"), (6, 1, "c")], 2)
+    rows = sorted((r.id, r.day, r.v) for r in read_keyed(spark, table, "id", "day").collect())
     assert rows == [(1, 1, "a"), (2, 1, "a"), (3, 4, "b"), (4, 3, "a"), (5, None, "c"), (6, 1, "c")]
 
 
+def test_few_customers_touch_few_buckets(spark, sf_dir, tmp_dir):
+    bronze, table = commerce.backfill_bronze(spark, sf_dir, "shop_customers"), f"{tmp_dir}/customers"
+    merge = lambda target, batch: commerce.merge_customers(target.drop("_is_current") if target is not None else None, batch)
+    merge_batch(spark, table, bronze, 0, merge, "customer_id")
+    assert len(written(table)) > 20
+    some = bronze.select("customer_id").distinct().orderBy("customer_id").limit(5)
+    merge_batch(spark, table, bronze.join(some, "customer_id"), 1, merge, "customer_id")
+    assert 1 <= len(written(table)) <= 5
+
+
+def test_closed_versions_are_never_written_again(spark, tmp_dir):
+    # Made-up product files for the test: each changes one price.
+    t = lambda day: dt.datetime(2025, 1, day)
+    columns = "product_id string, price decimal(10,2), stock_quantity int, at timestamp_ntz"
+
+    def merge(opened, changes):
+        last = read_keyed(spark, f"{tmp_dir}/p", "product_id", closed=False).agg(F.max("product_key")).first()[0] if opened is not None else 0
+        return scd2_apply(opened, changes, "product_id", ["price"], ["product_id", "price", "stock_quantity", "at"], "at", "at", last_key=last)
+
+    closed = []
+    for number, rows in enumerate([[("a", 1, 1, t(1)), ("b", 1, 1, t(1))], [("a", 2, 1, t(2))], [("a", 3, 1, t(3)), ("c", 1, 1, t(3))], [("b", 1, 9, t(4))]]):
+        batch = spark.createDataFrame([(p, Decimal(price), stock, at) for p, price, stock, at in rows], columns)
+        for _ in range(2):  # each batch is repeated, as after a failure
+            merge_batch(spark, f"{tmp_dir}/p", batch, number, merge, "product_id", current="is_current")
+        closed.append({f: os.stat(f).st_mtime_ns for f in glob.glob(f"{tmp_dir}/p_closed/*/*.parquet")})
+    assert closed[3].items() >= closed[2].items() and len(closed[3]) == 2
+    got = sorted((r.product_id, int(r.price), r.product_key, r.is_current) for r in read_keyed(spark, f"{tmp_dir}/p", "product_id").collect())
+    assert got == [("a", 1, 1, False), ("a", 2, 3, False), ("a", 3, 4, True), ("b", 1, 2, True), ("c", 1, 5, True)]
+
+
 def test_daily_job_counts_and_rerun(spark, sf_dir):
     wh = tempfile.mkdtemp(prefix="stratum-job-")
     first = commerce_job.run_daily_job(spark, sf_dir, wh)
@@ -218,37 +255,23 @@ def test_daily_job_in_two_landings_equals_one_pass(spark, sf_dir, tmp_dir):
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str), name
 
 
-def test_replayed_batch_rewrites_the_same_version(spark, sf_dir, tmp_dir):
-    from stratum.streaming.versioned import latest_version, merge_batch, read_version
-
-    root = f"{tmp_dir}/silver_customers"
-    bronze = commerce.backfill_bronze(spark, sf_dir, "shop_customers")
-    early = bronze.where(F.col("_ingest_timestamp") < F.lit(dt.datetime(2025, 6, 1)))
-    late = bronze.where(F.col("_ingest_timestamp") >= F.lit(dt.datetime(2025, 6, 1)))
-
-    def merge(target, batch):
-        return commerce.merge_customers(target.drop("_is_current") if target is not None else None, batch)
-
-    merge_batch(spark, root, early, 0, merge)
-    merge_batch(spark, root, late, 1, merge)
-    first = sorted(map(tuple, read_version(spark, root).collect()), key=str)
-    merge_batch(spark, root, late, 1, merge)  # the same batch id again, as after a failure
-    assert latest_version(spark, root) == 1
-    assert sorted(map(tuple, read_version(spark, root).collect()), key=str) == first
-
-
-def test_rows_of_a_stream_with_a_new_checkpoint_are_merged(spark, tmp_dir):
-    from stratum.streaming.versioned import finished_versions, merge_batch, read_version
-
+def test_repeated_batch_counts_once(spark, tmp_dir):
     def merge(target, batch):
         return batch if target is None else target.unionByName(batch)
 
-    for stream, batch_id, low in (("old", 0, 0), ("old", 1, 10), ("new", 0, 20), ("new", 0, 20)):
-        merge_batch(spark, f"{tmp_dir}/t", spark.range(low, low + 10), batch_id, merge, stream=stream)
-    assert sorted(r.id for r in read_version(spark, f"{tmp_dir}/t").collect()) == list(range(30))
-    assert len(finished_versions(spark, f"{tmp_dir}/t")) == 3
-    os.makedirs(f"{tmp_dir}/t/version-9-by-new-7")  # a write that didn't finish
-    assert read_version(spark, f"{tmp_dir}/t").count() == 30
+    table = f"{tmp_dir}/t"
+    for stream, batch_id, low in (("old", 0, 0), ("old", 1, 10), ("old", 1, 10), ("new", 0, 20), ("new", 0, 20)):
+        merge_batch(spark, table, spark.range(low, low + 10), batch_id, merge, "id", stream=stream)
+    ids = lambda: sorted(r.id for r in read_keyed(spark, table, "id").collect())
+    assert ids() == list(range(30))
+
+    # The job stops after it merged and before all partitions were put in place: the repeated batch mends them.
+    pending = [r[0] for r in spark.read.parquet(f"{table}_pending").select("_bucket").distinct().collect()]
+    for bucket in pending[:3]:
+        os.replace(f"{table}/_bucket={bucket}", f"{tmp_dir}/{bucket}")
+    assert ids() != list(range(30))
+    merge_batch(spark, table, spark.range(20, 30), 0, merge, "id", stream="new")
+    assert ids() == list(range(30))
 
 
 def test_registered_trip_job_leaves_its_layers(spark, sf_dir):
