@@ -6,10 +6,13 @@
    band share a bucket.
 3. In each bucket all classes are compared with its smallest one: a signature check first, then
    the full shingle sets. The links found join classes into components.
-4. Buckets that still hold several components are searched for links between them, in blocks
-   of bounded size that pass on only links which join two components. So no component is
-   left apart by step 3, and no bucket turns into all of its pairs.
-5. Components come from alternating large-star and small-star steps.
+4. Where a bucket still holds several components, members outside its largest one are compared
+   with a few more members of that one. In a large group of near copies this finds almost all
+   links that one centre missed.
+5. Members that are still outside search the rest of their bucket, in blocks of bounded size that
+   pass on only links which join two components. So no component is left apart, and no bucket
+   turns into all of its pairs.
+6. Components come from alternating large-star and small-star steps.
 
 At a similarity of 0.8, a link escapes all bands with a chance of 3e-6, and the signature check
 with one of 1e-7. Each confirmed link is exact.
@@ -26,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.llm.texts import mixed, row_ranges, utf8, word_hashes
@@ -37,8 +40,10 @@ BANDS, ROWS = 32, 5
 #: Links need this many percent of the union in common.
 PERCENT = 80
 SHINGLE = 5
-#: Most classes of a bucket that one task compares with as many others.
+#: Classes of a bucket that one task searches for links.
 BLOCK = 500
+#: More members of a component that are compared with those outside it.
+CENTRES = 8
 
 _random = np.random.default_rng(11)
 FACTORS = _random.integers(1, 2**63, BANDS * ROWS, np.uint64) | np.uint64(1)
@@ -119,8 +124,9 @@ def node_of(text_hash: Column) -> Column:
 
 
 def texts_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """node and text of these nodes. While they are few enough to broadcast, only their documents are shuffled later."""
-    return documents.select(node_of(F.xxhash64("text")).alias("node"), "text").join(broadcast_if_small(nodes.distinct()), "node", "left_semi")
+    """node and text of these nodes, once each. While they are few enough to broadcast, only their documents are shuffled."""
+    named = documents.select(node_of(F.xxhash64("text")).alias("node"), "text").join(broadcast_if_small(nodes.distinct()), "node", "left_semi")
+    return named.dropDuplicates(["node"])
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -155,21 +161,43 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = small.unionByName(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
 
 
-def _links_between(group: pa.Table, size: int, percent: int) -> pa.Table:
-    """Links between the two blocks of a group that join components, each confirmed on full sets.
+def joined(whole: DataFrame, links: DataFrame) -> DataFrame:
+    """``whole`` (node, component of all classes) after these links between nodes joined components."""
+    for side in "ab":
+        links = links.join(whole.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")), side)
+    larger = connected_components(links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))).select(F.col("node").alias("component"), F.col("component").alias("larger"))
+    return whole.join(larger, "component", "left").select("node", F.coalesce("larger", "component").alias("component")).checkpoint()
+
+
+def outsiders(shared: DataFrame, whole: DataFrame) -> DataFrame:
+    """Members (band, node, n, component) of buckets with several components; ``largest`` is the one with most members."""
+    members = shared.where("n > 2").select("band", "node", "n").join(whole, "node")
+    sizes = members.groupBy("band", "component").agg(F.count("*").alias("size")).groupBy("band").agg(
+        F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("components")
+    )
+    return members.join(sizes.where("components > 1").select("band", F.col("top.component").alias("largest")), "band")
+
+
+def links_to_more_centres(shared: DataFrame, whole: DataFrame, classes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between members outside the largest component of a bucket and ``CENTRES`` members of that one."""
+    apart = outsiders(shared, whole).where("component <> largest").select("largest", F.col("node").alias("b")).distinct()
+    drawn = F.row_number().over(Window.partitionBy("component").orderBy(F.xxhash64("node", F.lit(5)), "node"))
+    centres = whole.withColumn("_drawn", drawn).where(F.col("_drawn") <= CENTRES).select(F.col("component").alias("largest"), F.col("node").alias("a"))
+    return confirmed(apart.join(centres, "largest").select("a", "b"), classes, documents, size, percent)
+
+
+def _links_in_block(group: pa.Table, size: int, percent: int) -> pa.Table:
+    """Links from the searching members to those of the block that join components, each confirmed on full sets.
 
     A pair is looked at only while its components are apart, the most alike first, so a group has fewer links than members.
     """
-    count, block = (group[name].to_numpy() for name in ("n_shingles", "block"))
-    left, right = group["left"][0].as_py(), group["right"][0].as_py()
+    count, own, searching = (group[name].to_numpy() for name in ("n_shingles", "own", "searching"))
     sketch, sets = _sketches(group["sketch"]), list(shingle_sets(group["text"].combine_chunks(), size))
     fields = np.stack([field.to_numpy() for field in group["component"].combine_chunks().flatten()], 1)
     part = np.unique(fields, axis=0, return_inverse=True)[1].ravel()  # from here on, the component that each member has come to
-    found = []
-    rows, others = np.flatnonzero(block == left), np.flatnonzero(block == right)
-    for row in rows:
-        to = others[others > row] if left == right else others
-        to = to[(part[to] != part[row]) & (100 * np.minimum(count[to], count[row]) >= percent * np.maximum(count[to], count[row]))]
+    found, members = [], np.flatnonzero(own)
+    for row in np.flatnonzero(searching):
+        to = members[(part[members] != part[row]) & (100 * np.minimum(count[members], count[row]) >= percent * np.maximum(count[members], count[row]))]
         alike = (sketch[to] == sketch[row]).sum(1)
         for other in to[np.argsort(-alike, kind="stable")][: (alike >= least_agreement(percent)).sum()]:
             if part[other] != part[row] and _linked(sets[row], sets[other], percent):
@@ -178,20 +206,18 @@ def _links_between(group: pa.Table, size: int, percent: int) -> pa.Table:
     return pa.table({name: group["node"].take(pa.array([x[i] for x in found], pa.int64())) for i, name in enumerate("ab")})
 
 
-def links_across(shared: DataFrame, classes: DataFrame, components: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) that join components, from buckets of more than two classes that hold several."""
-    members = shared.where("n > 2").select("band", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    buckets = members.groupBy("band").agg(
-        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor(F.xxhash64("node")).alias("who")
-    ).where("low < high")
-    buckets = buckets.groupBy("who", "n").agg(F.min("band").alias("band"))  # buckets with the same members are searched once
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    chosen = members.join(buckets.select("band", blocks.alias("blocks")), "band").withColumn("block", F.pmod(F.xxhash64("node", F.lit(3)), "blocks").cast("int")).checkpoint()
-    pairs = chosen.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = pairs.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}).drop("other", "blocks")
-    texts = texts_of(documents, chosen.select("node"))
-    full = pairs.join(classes.select("node", "n_shingles", "sketch"), "node").join(texts, "node")
-    return full.groupBy("band", "left", "right").applyInArrow(lambda group: _links_between(group, size, percent), full.select(F.col("node").alias("a"), F.col("node").alias("b")).schema).distinct()
+def links_across(shared: DataFrame, whole: DataFrame, classes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that join components: each member outside the largest one of its bucket searches all blocks of the bucket."""
+    members = outsiders(shared, whole).checkpoint()
+    same = members.groupBy("band").agg(F.bit_xor(F.xxhash64("node")).alias("who"), F.first("n").alias("n"))
+    once = same.groupBy("who", "n").agg(F.min("band").alias("band"))  # buckets with the same members are searched once
+    chosen = members.join(once.select("band"), "band", "left_semi").withColumn("searching", F.col("component") != F.col("largest"))
+    full = chosen.join(classes.select("node", "n_shingles", "sketch"), "node").join(texts_of(documents, chosen.select("node")), "node")
+    blocks, home = F.ceil(F.col("n") / BLOCK).cast("int"), F.pmod(F.xxhash64("node", F.lit(3)), F.ceil(F.col("n") / BLOCK)).cast("int")
+    visited = F.when(F.col("searching"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(home))
+    placed = full.withColumn("block", F.explode(visited)).withColumn("own", F.col("block") == home).drop("largest", "n")
+    pairs = placed.select(F.col("node").alias("a"), F.col("node").alias("b")).schema
+    return placed.groupBy("band", "block").applyInArrow(lambda group: _links_in_block(group, size, percent), pairs).distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -209,14 +235,10 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     shared = members.join(centres, "band").checkpoint()
     stars = shared.where("a <> node").select("a", F.col("node").alias("b")).distinct()
     first = connected_components(confirmed(stars, classes, rows, shingle, percent))
-    named = links_across(shared, classes, first, rows, shingle, percent)
-    for side in ("a", "b"):
-        part = first.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
-        named = named.join(part, side, "left").withColumn(side, F.coalesce(f"of_{side}", side)).drop(f"of_{side}")
-    second = connected_components(named).select(F.col("node").alias("component"), F.col("component").alias("whole"))
-
-    whole = classes.select("class", "node").join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    whole = whole.join(second, "component", "left").select("class", F.coalesce("whole", "component").alias("component"))
+    whole = classes.select("node").join(first, "node", "left").select("node", F.coalesce("component", "node").alias("component")).checkpoint()
+    whole = joined(whole, links_to_more_centres(shared, whole, classes, rows, shingle, percent))
+    whole = joined(whole, links_across(shared, whole, classes, rows, shingle, percent))
+    whole = classes.select("class", "node").join(whole, "node").select("class", "component")
     out = signed.drop("sketch", "bands").join(whole, "class", "left")
     component = F.when(F.col("id").isNotNull(), F.when(F.col("n_shingles") > 0, F.col("component.id")).otherwise(F.col("id")))
     first_row = F.when(F.col("id").isNotNull(), F.col("component") == node_of(F.col("text_hash")))
@@ -224,19 +246,23 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent: int =
 
 
 def component_report(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Components over shingles of four words."""
-    return near_duplicates(documents, 4, PERCENT, id_col, text_col).select(id_col, "n_shingles", "component_id", "kept")
+    """Components over shingles of four words. ``kept`` tells the rows whose id names their component; rows without id are kept."""
+    kept = F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))
+    return near_duplicates(documents, 4, PERCENT, id_col, text_col).select(id_col, "n_shingles", "component_id", kept.alias("kept"))
 
 
 def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each component, and all documents without words, unchanged; repeated rows once."""
     kept = near_duplicates(documents, id_col=id_col, text_col=text_col).where("kept")
     kept = kept.groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).agg(F.count("*").alias("_rows")).checkpoint()
-    hashed = documents.withColumn("_text", F.xxhash64(text_col))
+    mark = "_text"
+    while mark in documents.columns:
+        mark += "_"
+    hashed = documents.withColumn(mark, F.xxhash64(text_col))
 
     def chosen(rows: DataFrame) -> DataFrame:
-        same = hashed[id_col].eqNullSafe(rows["_id"]) & (hashed["_text"] == rows["_hash"])
+        same = hashed[id_col].eqNullSafe(rows["_id"]) & (hashed[mark] == rows["_hash"])
         return hashed.join(broadcast_if_small(rows), same, "left_semi")
 
-    repeated = chosen(kept.where("_rows > 1")).dropDuplicates([id_col, "_text"])  # the only rows that have to meet
-    return chosen(kept.where("_rows = 1")).unionByName(repeated).drop("_text")
+    repeated = chosen(kept.where("_rows > 1")).dropDuplicates([id_col, mark])  # the only rows that have to meet
+    return chosen(kept.where("_rows = 1")).unionByName(repeated).drop(mark)

@@ -79,6 +79,28 @@ def test_texts_that_share_an_id_stay_apart(spark):
     assert sorted((r.doc_id, r.text) for r in drop_near_duplicates(df).collect()) == [(1, copied), (5, alone)]
 
 
+def test_repeated_near_copies_and_shared_ids(spark):
+    words = [f"w{i}" for i in range(80)]
+    near = [" ".join([*words[:i], "other", *words[i + 1 :]]) for i in (0, 79, 40)]
+    rows = [(5, near[0], 0)] * 300 + [(5, near[1], 0)] * 300 + [(9, near[2], 0), (9, "alone " + " ".join(words[::-1]), 0)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, _text int")
+    report = component_report(df).groupBy("doc_id", "component_id", "kept").count().collect()
+    assert {tuple(r) for r in report} == {(5, 5, True, 600), (9, 5, False, 1), (9, 9, True, 1)}
+    kept = drop_near_duplicates(df)
+    assert kept.columns == df.columns and sorted(r.doc_id for r in kept.collect()) == [5, 9]
+
+
+def test_large_bucket_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr("stratum.llm.near_duplicates.BLOCK", 7)
+    monkeypatch.setattr("stratum.llm.near_duplicates.CENTRES", 1)
+    r = random.Random(8)
+    base = [f"w{i}" for i in range(100)]
+    texts = [" ".join(f"x{r.random()}" if r.random() < 0.02 else word for word in base) for _ in range(150)]
+    docs = list(enumerate(texts))
+    got = {x.doc_id: (x.n_shingles, x.component_id, x.kept) for x in component_report(spark.createDataFrame([(*d, 0) for d in docs], DOCS)).collect()}
+    assert got == brute(docs, 4)
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200, 201), (201, 202), (202, 200), (7, 7), (300, 300)]
     random.Random(1).shuffle(links)
