@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stratum.functions import first_match, is_blank, is_email, is_empty, null_if_empty
 from stratum.operators.joins import lookup_natural_key
 from stratum.operators.numbering import number_rows
-from stratum.sources import read_table, write_append
+from stratum.sources import read_table, scan_csv, write_append
 
 # Reasons, in rule order, for the contact form.
 CONTACT_RULES_TEXT = [
@@ -107,6 +107,28 @@ def run_contact_intake(spark: SparkSession, submissions: DataFrame, warehouse: s
     return spark.read.parquet(contacts_path).where(F.col("id") > F.lit(largest))
 
 
+CONTACT_COLUMNS = ["submission_id", "full_name", "email", "mobile", "message", "submitted_at"]
+
+
+def import_contact_csv(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Import contact leads from a folder of CSV exports; returns every record with its status.
+
+    Good records are judged as contact posts are: accepted ones are appended to the contacts table, rejected ones
+    with their reason to ``contact_rejects``. Damaged records go to ``contact_damaged`` with their raw text.
+    """
+    base = warehouse.rstrip("/")
+    records = scan_csv(spark, folder, CONTACT_COLUMNS).withColumns(
+        {"submission_id": F.col("submission_id").try_cast("long"), "submitted_at": F.col("submitted_at").try_cast("timestamp_ntz")}
+    )
+    whole = records.where(F.col("_damaged").isNull()).drop("_damaged")
+    run_contact_intake(spark, whole, base)
+    broken = records.where(F.col("_damaged").isNotNull()).select("submission_id", F.col("_damaged").alias("raw_text"))
+    write_append(broken, f"{base}/contact_damaged")
+    status = F.when(F.col("accepted"), "accepted").otherwise("rejected")
+    told = judged(whole, contact_reason()).select("submission_id", status.alias("status"), "reason", *CONTACT_COLUMNS[1:])
+    return told.unionByName(broken.select("submission_id", F.lit("malformed").alias("status")), allowMissingColumns=True)
+
+
 def _largest(spark: SparkSession, path: str, col: str) -> int:
     """Largest existing identity value of a table folder (0 when it has no rows)."""
     try:

@@ -493,6 +493,31 @@ def run_batch_job(
     return row_counts(spark, paths)
 
 
+# ---------------------------------------------------------------- monthly loads
+
+MONTHLY = {"bronze": "bronze/trips", "cleansed": "silver/trips_cleansed", "joined": "silver/trips_joined", "daily": "gold/trips_daily"}
+
+
+def load_month(spark: SparkSession, raw: DataFrame, lookup: DataFrame, warehouse: str, month: dt.date, now: dt.datetime = DEFAULT_RUN_TIME) -> None:
+    """Take one month's trip file through every layer, in place of what the month had there.
+
+    Each table has a partition for each month. Only this month's are read and written, so a month can be issued again,
+    in any order, at the cost of that month alone. Trips with a pickup in another month are left out after bronze.
+    """
+    start = dt.datetime(month.year, month.month, 1)
+    end = dt.datetime(month.year + month.month // 12, month.month % 12 + 1, 1)
+    part = {layer: f"{warehouse.rstrip('/')}/{folder}/pickup_month={start:%Y%m}" for layer, folder in MONTHLY.items()}
+    write_overwrite(bronze(raw, now), part["bronze"])
+    write_overwrite(cleanse(spark.read.parquet(part["bronze"]), start, end), part["cleansed"])
+    write_overwrite(enrich(spark.read.parquet(part["cleansed"]), zones(lookup, now)), part["joined"])
+    write_overwrite(daily_summary(spark.read.parquet(part["joined"])), part["daily"])
+
+
+def monthly_daily_summary(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The daily summary of all months loaded so far."""
+    return spark.read.parquet(f"{warehouse.rstrip('/')}/{MONTHLY['daily']}").drop("pickup_month")
+
+
 # ---------------------------------------------------------------- entry points (spark, data_dir)
 
 

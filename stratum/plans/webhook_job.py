@@ -6,10 +6,8 @@
 2. A JSON file stream over the landed ``orders`` envelopes appends bronze rows
    with ingest audit columns, partitioned by ingest date.
 3. A bronze stream feeds silver orders (first event per order) and silver items.
-   The order de-duplication keeps its state in the silver table itself: each
-   micro-batch picks the earliest event per order within the batch and appends
-   only orders the table does not hold yet. The state never expires and a replayed
-   batch appends nothing, because its orders are already present.
+   The orders seen so far are state of the stream, which never expires: a batch
+   looks up its own orders only, and a restart carries on from the checkpoint.
 4. The three marts are rebuilt from silver.
 
 Every file sink commits through its metadata log, so a second run with no new
@@ -22,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratum.operators.joins import broadcast_if_small
 from stratum.plans import webhooks
 from stratum.sources import write_overwrite
+from stratum.streaming.first import STATE_ON_DISK, first_per_key
 from stratum.streaming.ingest import drain_to_table, landed_stream
 
 
@@ -51,38 +49,10 @@ def _bronze(spark: SparkSession, base: str) -> None:
 
 
 def _silver(spark: SparkSession, base: str) -> None:
-    orders_path = f"{base}/silver_orders"
     bronze_schema = spark.read.parquet(f"{base}/bronze").schema
-    bronze = landed_stream(spark, f"{base}/bronze", bronze_schema)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        firsts = webhooks.first_events(webhooks.order_headers(batch)).persist()
-        try:
-            stored = spark.read.parquet(orders_path).select("order_id")
-        except Exception as exc:  # first batch: no orders stored yet
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            stored = None
-        if stored is not None:
-            # Only this batch's keys travel: they are broadcast (after a size check) to
-            # probe the stored ids in place, so the stored table is scanned, not shuffled.
-            keys = broadcast_if_small(firsts.select("order_id"))
-            already = stored.join(keys, "order_id", "left_semi")
-            firsts = firsts.join(already, "order_id", "left_anti")
-        firsts.write.mode("append").parquet(orders_path)
-        firsts.unpersist()
-
-    query = (
-        bronze.writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", f"{base}/_checkpoints/silver_orders")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    headers = webhooks.order_headers(landed_stream(spark, f"{base}/bronze", bronze_schema))
+    firsts = first_per_key(headers, "order_id", ["received_at", "_source_file"]).select(*webhooks.ORDER_COLUMNS)
+    drain_to_table(firsts, f"{base}/silver_orders", f"{base}/_checkpoints/silver_orders", settings=STATE_ON_DISK)
     items = webhooks.order_items(landed_stream(spark, f"{base}/bronze", bronze_schema))
     drain_to_table(items, f"{base}/silver_order_items", f"{base}/_checkpoints/silver_order_items")
 

@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,9 +24,23 @@ def scan_parquet(spark: SparkSession, glob: str) -> DataFrame:
     return spark.read.parquet(glob)
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A header CSV with quoted fields, every column read as text."""
-    return spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+#: Stands for an empty quoted CSV field while Spark's reader makes NULL of an empty one without quotes.
+_EMPTY_TEXT = "\u0001"
+
+
+def scan_csv(spark: SparkSession, path: str, columns: Iterable[str], damaged: str = "_damaged") -> DataFrame:
+    """CSV files with a header, every column as text, exactly as written.
+
+    Quoted fields may hold commas, doubled quotes, backslashes, outer spaces and line breaks (which become LF). An empty
+    field is NULL without quotes and empty text with them. A record with more or fewer fields than ``columns`` has its
+    raw text in ``damaged`` and the fields that could be told. Records may span lines, so one task reads a whole file.
+    """
+    names = list(columns)
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in [*names, damaged]])
+    options = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "emptyValue": _EMPTY_TEXT, "columnNameOfCorruptRecord": damaged, "enforceSchema": "true"}
+    rows = spark.read.schema(schema).options(**options).csv(path)
+    exact = lambda name: F.when(F.col(name) == _EMPTY_TEXT, "").otherwise(F.regexp_replace(name, "\r\n?", "\n")).alias(name)
+    return rows.select(*map(exact, names), damaged)
 
 
 def ensure_layers(spark: SparkSession, names: Iterable[str], warehouse: str) -> list[str]:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratum.streaming.ingest import SchemaConflict
+from stratum.streaming.ingest import SchemaConflict, start_with
 
 #: Column types and how they are stored.
 STORED = {"BIGINT": "bigint", "DOUBLE": "double", "BOOLEAN": "boolean", "STRING": "string", "STRUCT": "variant", "ARRAY": "variant"}
@@ -133,13 +133,7 @@ def ingest_inferred(
 
     reader = spark.readStream.schema(schema).option("columnNameOfCorruptRecord", BROKEN)
     writer = reader.json(landing).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    # A query runs in its own copy of the session, made when it starts: only that copy keeps the setting.
-    before = spark.conf.get(REPEATED_KEYS)
-    spark.conf.set(REPEATED_KEYS, "true")
-    try:
-        query = writer.start()
-    finally:
-        spark.conf.set(REPEATED_KEYS, before)
+    query = start_with(writer, {REPEATED_KEYS: "true"})
     query.awaitTermination()
     return known_columns(spark, table)
 

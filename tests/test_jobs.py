@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from stratum.operators.merge import scd2_apply
 from stratum.plans import commerce, commerce_job, commerce_sql, trips, trips_sql, webhook_job, webhooks_sql
-from stratum.streaming.ingest import SchemaConflict, ingest_with_evolution, read_table, widened_schema
+from stratum.streaming.first import STATE_ON_DISK, first_per_key
+from stratum.streaming.ingest import SchemaConflict, drain_to_table, ingest_with_evolution, read_table, widened_schema
 from stratum.streaming.keyed import merge_batch, read_keyed
 from tests.oracle import assert_same_rows
 
@@ -234,6 +235,22 @@ def test_webhook_order_keeps_first_state_across_runs(spark, tmp_dir):
     assert counts["webhook_bronze"] == 2 and counts["webhook_orders"] == 1
 
 
+def test_earliest_event_of_a_batch_is_kept_for_good(spark, tmp_dir):
+    schema = "k string, at timestamp_ntz, v decimal(10,2), tags array<string>"
+    t = lambda day: dt.datetime(2025, 1, day, 1, 2, 3, 456)
+
+    def land(rows):
+        spark.createDataFrame([(k, at, v and Decimal(v), tags) for k, at, v, tags in rows], schema).repartition(3).write.mode("append").parquet(f"{tmp_dir}/in")
+        stream = first_per_key(spark.readStream.schema(schema).parquet(f"{tmp_dir}/in"), "k", ["at"])
+        drain_to_table(stream, f"{tmp_dir}/out", f"{tmp_dir}/checkpoint", settings=STATE_ON_DISK)
+        return sorted((tuple(r) for r in spark.read.parquet(f"{tmp_dir}/out").collect()), key=str)
+
+    assert land([("a", t(3), "3.10", ["x"]), ("a", t(2), "2.50", None), ("b", None, None, [])] + [("hot", t(9), "1", None)] * 500 + [("hot", t(8), "0", None)]) == [
+        ("a", t(2), Decimal("2.50"), None), ("b", None, None, []), ("hot", t(8), Decimal("0.00"), None)]
+    assert [r[0] for r in land([("a", t(1), "9", None), ("c", t(5), "9", None)])] == ["a", "b", "c", "hot"]
+    assert len(land([("hot", t(1), "9", None)])) == 4
+
+
 def test_daily_job_in_two_landings_equals_one_pass(spark, sf_dir, tmp_dir):
     """Land the files that arrived before a cut, run; land the rest, run again."""
     cut = dt.datetime(2025, 9, 1)
