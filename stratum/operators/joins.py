@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # A dimension is broadcast only when it has at most this many rows; above it the
 # join falls back to a shuffle join that AQE can re-plan at run time.
 BROADCAST_MAX_ROWS = 1_000_000
+# In a shuffle join, a key with more rows than HOT_ROWS is dealt over HOT_PARTS tasks.
+HOT_ROWS, HOT_PARTS = 1_000_000, 64
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -23,6 +25,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def join_spread(
+    df: DataFrame, dim: DataFrame, key: str, hot_rows: int = HOT_ROWS, parts: int = HOT_PARTS, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Left-join a dimension with unique ``key``, however unevenly ``df`` uses its keys.
+
+    A dimension of at most ``max_broadcast_rows`` is broadcast. With a larger one, rows of a key that has more than
+    ``hot_rows`` are dealt over ``parts`` tasks by a hash of the whole row, and that key's dimension row is copied for
+    each. Other keys are joined as usual. There are at most rows / ``hot_rows`` hot keys.
+    """
+    if dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return df.join(F.broadcast(dim), key, "left")
+    hot = df.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > hot_rows).select(key, F.lit(True).alias("_hot"))
+    part = F.when(F.col("_hot"), F.pmod(F.xxhash64(*df.columns), F.lit(parts))).otherwise(0).cast("int")
+    dealt = df.join(hot, key, "left").withColumn("_part", part).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    copied = dim.join(hot, key, "left").withColumn("_part", F.explode(copies)).drop("_hot")
+    return dealt.join(copied, [key, "_part"], "left").drop("_part")
+
+
 def join_dimension_roles(
     fact: DataFrame,
     dim: DataFrame,

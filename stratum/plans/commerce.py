@@ -28,6 +28,7 @@ from stratum.functions import (
     ts_literal,
     units_to_double,
 )
+from stratum.operators.joins import join_spread
 from stratum.operators.merge import merge_if_newer, replace_by_key, scd2_apply, upsert_latest
 from stratum.operators.numbering import ntile
 from stratum.sources import read_table, register_view
@@ -566,7 +567,8 @@ def sales_by_category(items: DataFrame, history: DataFrame) -> DataFrame:
         F.sum("_revenue").cast("decimal(20,2)").alias("total_revenue"),
         F.count("product_id").alias("unique_products"),
     )
-    pairs = _with_current_products(items.select("product_id", "order_id").distinct(), history)
+    # A best seller has a pair for each of its orders: unlike the sums, they have to be spread when they meet the product.
+    pairs = join_spread(items.select("product_id", "order_id").distinct(), current_products(history).select("product_id", "category_name"), "product_id")
     orders = pairs.select("category_name", "order_id").distinct().groupBy(F.col("category_name").alias("_category")).agg(
         F.count("order_id").alias("order_count")
     )

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import gc
+import glob
+import time
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stratum.functions import half_up_ratio, is_blank, is_email, mean_half_up, minutes_between
+from stratum.operators.joins import join_spread
 from stratum.operators.latest import earliest_per_key, latest_per_key
 from stratum.operators.numbering import ntile, number_rows
 from stratum.sources import ensure_table, register_view, scan_table
@@ -114,3 +118,29 @@ def test_insert_with_default_and_describe(spark, tmp_dir):
     assert (row["id"], row["note"], row["created_at"]) == (1, "hi", dt.datetime(2025, 1, 1))
     assert "note" in {r["col_name"] for r in describe_table(spark, name).collect()}
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_hot_key_of_a_large_dimension_is_dealt_over_tasks(spark):
+    key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 50 == 1, None).otherwise(F.col("id").cast("string"))
+    rows = spark.range(3000).select(key.alias("k"), "id")
+    dim = spark.createDataFrame([("hot", 1)] + [(str(i), i) for i in range(0, 3000, 2)], "k string, v int")
+    joined = join_spread(rows, dim, "k", hot_rows=500, parts=8, max_broadcast_rows=10)
+    assert sorted(map(tuple, joined.collect()), key=str) == sorted(map(tuple, rows.join(dim, "k", "left").collect()), key=str)
+    assert "_part" in plan_text(joined) and joined.columns == ["k", "id", "v"]
+    assert "BroadcastHashJoin" in plan_text(join_spread(rows, dim, "k"), "simple")
+
+
+def test_numbering_leaves_no_checkpoint_files(spark):
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(glob.glob(f"{folder}/rdd-*"))
+    new = lambda: set(glob.glob(f"{folder}/rdd-*")) - before
+    numbered = number_rows(spark.range(100), [F.col("id")])
+    assert numbered.count() == 100 and new()
+    del numbered
+    for _ in range(40):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        if not new():
+            break
+        time.sleep(0.5)
+    assert not new()
