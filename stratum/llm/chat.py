@@ -84,13 +84,17 @@ def fingerprint(paths: list[str]) -> str:
 
 
 def recognise(schema: T.StructType, layouts: tuple[Layout, ...] = LAYOUTS) -> Layout:
-    """The layout whose fingerprint the schema has, once paths that no layout names are left out."""
-    known = {path for layout in layouts for path in layout.paths()}
-    found = fingerprint([path for path in field_paths(schema) if path in known])
+    """The layout whose fingerprint the schema has, once paths that no layout names are left out.
+
+    Where further columns belong to another layout, it is the one with most fields of those that are there whole.
+    """
+    known, paths = {path for layout in layouts for path in layout.paths()}, set(field_paths(schema))
     by_print = {fingerprint(layout.paths()): layout for layout in layouts}
-    if found not in by_print:
-        raise ValueError(f"no mapping for the layout with the fields {sorted(field_paths(schema))}")
-    return by_print[found]
+    whole = sorted((layout.paths() for layout in layouts if paths.issuperset(layout.paths())), key=lambda own: -len(set(own)))
+    for own in (paths & known, *whole):
+        if fingerprint(list(own)) in by_print:
+            return by_print[fingerprint(list(own))]
+    raise ValueError(f"no mapping for the layout with the fields {sorted(paths)}")
 
 
 def _turn(role: Column, text: Column) -> Column:

@@ -3,8 +3,9 @@
 Three patterns find secrets by shape: an assignment to a credential name, access-key ids and
 long hexadecimal runs. Values in a wider credential context ("pwd is ...", "Bearer ...") are
 judged by how many guesses they would take: a dynamic program finds the cheapest way to
-build the value from common words, dates, repeats, keyboard walks and brute-force spans,
-and a value that stays expensive is reported as ``context``.
+build the value from words, dates, repeats, keyboard walks and brute-force spans, and a value
+that stays expensive is reported as ``context``. The words are those that guessers try first
+and the most frequent ones of all the texts themselves, so ordinary prose stays cheap.
 
 Spans are in characters, end exclusive. Defined cases: null and empty texts have none.
 """
@@ -13,16 +14,21 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratum.llm.spelling import vocabulary
+
 KINDS = ("assign", "access", "hex", "context")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -36,8 +42,13 @@ CONTEXT = re.compile(
 VALUE = re.compile(r"""[^\s"'<>,;]+""", re.ASCII)
 #: What a text with any finding has: one fast look that spares most texts the patterns above.
 HINTS = (r"(?i)pass|pwd|secret|token|bearer|auth|credential|api_?key|(access|private|client|api)[ _-]?(key|id)", r"AKIA|[0-9a-f]{24}")
-#: Guesses (as a power of ten) from which a value in context counts as a secret, and the kinds of characters it needs.
-COSTLY, MIXED = 10.0, 2
+#: Guesses (as a power of ten) from which a value in context counts as a secret.
+COSTLY = 10.0
+#: Only values with a digit, or with capitals inside their words at least twice, are judged: prose has neither.
+UNLIKE_PROSE = re.compile(r"\d|[a-z][A-Z].*?[a-z][A-Z]", re.DOTALL)
+ADDRESS = re.compile(r"[a-z]+://", re.IGNORECASE | re.ASCII)
+#: Most words learned from the texts, and the longest span (in characters) that one way of guessing covers.
+LEARNED, LONGEST_SPAN = 200_000, 64
 
 #: Words that guessers try first, most common first.
 COMMON = """
@@ -49,8 +60,6 @@ server client database service system computer internet google github email acco
 KEYBOARD = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 LETTERS = {"@": "a", "4": "a", "3": "e", "1": "i", "!": "i", "0": "o", "$": "s", "5": "s", "7": "t"}
 DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?$|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d$")
-RANKS = {word: rank for rank, word in enumerate(COMMON, 1)}
-LONGEST_WORD = max(map(len, COMMON))
 NEIGHBOURS = {a + b for row in KEYBOARD for a, b in zip(row, row[1:], strict=False)} | {b + a for row in KEYBOARD for a, b in zip(row, row[1:], strict=False)}
 
 
@@ -63,46 +72,69 @@ def _brute(character: str) -> float:
     return math.log10(33)
 
 
+class Guesser:
+    """Guess costs of values, by words from most to least common."""
+
+    def __init__(self, words: Iterable[str] = ()):
+        self.ranks: dict[str, int] = {}
+        for word in (*COMMON, *words):
+            self.ranks.setdefault(word, len(self.ranks) + 1)
+        self.longest = min(max(map(len, self.ranks)), LONGEST_SPAN)
+        self._repeated = lru_cache(100_000)(self._cost)  # short values come up again and again; long ones would fill the memory
+
+    def cost(self, value: str) -> float:
+        """The least number of guesses, as a power of ten, over all ways to cut the value into spans."""
+        return self._repeated(value) if len(value) <= 200 else self._cost(value)
+
+    def _cost(self, value: str) -> float:
+        low = value.lower()
+        if len(low) != len(value):  # a few letters have a longer lower case
+            low = value
+        plain = "".join(LETTERS.get(c, c) for c in low)
+        best = [0.0] + [math.inf] * len(value)
+        same = walk = 0  # where the run of one character, or of neighbouring keys, that ends here began
+        for end in range(1, len(value) + 1):
+            last = end - 1
+            if end > 1 and low[last] != low[last - 1]:
+                same = last
+            if end > 1 and low[last - 1 : end] not in NEIGHBOURS:
+                walk = last
+            ways = [best[last] + _brute(value[last])]
+            ways += [best[start] + _brute(value[last]) + math.log10(end - start) for start in range(max(same, end - LONGEST_SPAN), end - 2)]
+            ways += [best[start] + math.log10(100) + math.log10(end - start) for start in range(max(walk, end - LONGEST_SPAN), end - 2)]
+            for start in range(max(0, end - self.longest), end - 3):
+                if rank := self.ranks.get(low[start:end]) or self.ranks.get(plain[start:end]):
+                    changed = (value[start:end] != low[start:end]) + (low[start:end] not in self.ranks)
+                    ways.append(best[start] + math.log10(rank + 1) + changed * math.log10(4))
+            for size in (4, 8, 10):
+                if size <= end and low[last].isdigit() and DATE.match(value, end - size, end):
+                    ways.append(best[end - size] + math.log10(120 if size == 4 else 120 * 365 * 4))
+            for size in range(2, min(16, end // 2) + 1):  # a block said again
+                if low[end - size : end] == low[end - 2 * size : end - size]:
+                    ways.append(best[end - size] + math.log10(2))
+            best[end] = min(ways)
+        return best[-1]
+
+
+COMMON_WORDS = Guesser()
+
+
+class WordList(NamedTuple):
+    """Words sent to the workers, under a name by which each worker knows the guesser made from them."""
+
+    name: str
+    words: list[str]
+
+
+_workers: dict[str, Guesser] = {}
+
+
 def guess_cost(value: str) -> float:
-    """The least number of guesses, as a power of ten, over all ways to cut the value into spans."""
-    return _repeated_cost(value) if len(value) <= 200 else _cost(value)
-
-
-def _cost(value: str) -> float:
-    low = value.lower()
-    plain = "".join(LETTERS.get(c, c) for c in low)
-    best = [0.0] + [math.inf] * len(value)
-    same = walk = 0  # where the run of one character, or of neighbouring keys, that ends here began
-    for end in range(1, len(value) + 1):
-        last = end - 1
-        if end > 1 and low[last] != low[last - 1]:
-            same = last
-        if end > 1 and low[last - 1 : end] not in NEIGHBOURS:
-            walk = last
-        ways = [best[last] + _brute(value[last])]
-        if end - same >= 3:
-            ways.append(best[same] + _brute(value[last]) + math.log10(end - same))
-        if end - walk >= 3:
-            ways.append(best[walk] + math.log10(100) + math.log10(end - walk))
-        for start in range(max(0, end - LONGEST_WORD), end - 3):
-            if rank := RANKS.get(low[start:end]) or RANKS.get(plain[start:end]):
-                changed = (value[start:end] != low[start:end]) + (low[start:end] not in RANKS)
-                ways.append(best[start] + math.log10(rank + 1) + changed * math.log10(4))
-        for size in (4, 8, 10):
-            if size <= end and low[last].isdigit() and DATE.match(value, end - size, end):
-                ways.append(best[end - size] + math.log10(120 if size == 4 else 120 * 365 * 4))
-        for size in range(2, min(16, end // 2) + 1):  # a block said again
-            if low[end - size : end] == low[end - 2 * size : end - size]:
-                ways.append(best[end - size] + math.log10(2))
-        best[end] = min(ways)
-    return best[-1]
-
-
-#: Short values come up again and again; long ones would fill the memory.
-_repeated_cost = lru_cache(100_000)(_cost)
-
-
-def find_secrets(text: str) -> list[tuple[int, int, int, float]]:
+    """The guess cost with common words only."""
+    return COMMON_WORDS.cost(value)
+
+
+def find_secrets(text: str, guesser: Guesser = COMMON_WORDS) -> list[tuple[int, int, int, float]]:
     """Start, kind (place in ``KINDS``), end and guess cost of the value, in order."""
     found = []
     if ":" in text or "=" in text:
@@ -118,30 +150,41 @@ def find_secrets(text: str) -> list[tuple[int, int, int, float]]:
         before = bisect_left(taken, run)
         if start < judged or before and until[before - 1] > start:
             continue
+        if ADDRESS.match(text, start):
+            continue  # but a credential inside an address has its own context
         judged, value = run, text[start:run].rstrip(".)!?")
-        kinds = any(c.isdigit() for c in value) + any(c.isupper() for c in value[1:]) + any(c.islower() for c in value) + any(not c.isalnum() for c in value.strip("-"))
-        if len(value) >= 8 and kinds >= MIXED and any(c.isdigit() for c in value) and guess_cost(value) >= COSTLY:
+        if len(value) >= 8 and UNLIKE_PROSE.search(value) and guesser.cost(value) >= COSTLY:
             found.append((start, 3, start + len(value), value))
-    return [(start, kind, end, guess_cost(value)) for start, kind, end, value in sorted(found)]
+    return [(start, kind, end, guesser.cost(value)) for start, kind, end, value in sorted(found)]
+
 
+def frequent_words(texts: DataFrame, text_col: str = "text") -> list[str]:
+    """The ``LEARNED`` most frequent words of all texts, most frequent first: a bounded list."""
+    counted = vocabulary(texts, text_col).orderBy(F.desc("n"), "word").limit(LEARNED)
+    return [row.word for row in counted.select("word").collect()]
 
-def searched(column: pa.Array) -> Iterator[tuple[str | None, list[tuple[int, int, int, float]]]]:
+
+def searched(column: pa.Array, words: Broadcast) -> Iterator[tuple[str | None, list[tuple[int, int, int, float]]]]:
     """Each text with its findings."""
+    if words.value.name not in _workers:
+        _workers.clear()
+        _workers[words.value.name] = Guesser(words.value.words)
+    guesser = _workers[words.value.name]
     column = column.cast(pa.string())
     hinted = pc.fill_null(pc.or_(*[pc.match_substring_regex(column, hint) for hint in HINTS]), False)
     for text, look in zip(column.to_pylist(), hinted.to_pylist(), strict=True):
-        yield text, find_secrets(text) if look else []
+        yield text, find_secrets(text, guesser) if look else []
 
 
 SPANS = "array<struct<kind:string,start:int,end:int,guesses:double>>"
 
 
-def secret_spans(column: pa.Array) -> pa.Array:
-    rows = [[{"kind": KINDS[kind], "start": start, "end": end, "guesses": cost} for start, kind, end, cost in found] for _, found in searched(column)]
+def secret_spans(column: pa.Array, words: Broadcast) -> pa.Array:
+    rows = [[{"kind": KINDS[kind], "start": start, "end": end, "guesses": cost} for start, kind, end, cost in found] for _, found in searched(column, words)]
     return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("guesses", pa.float64())])))
 
 
-def redacted(column: pa.Array) -> pa.Array:
+def redacted(column: pa.Array, words: Broadcast) -> pa.Array:
     """Texts with every secret replaced by its kind in brackets; null stays null."""
     def clean(text: str | None, found: list[tuple[int, int, int, float]]) -> str | None:
         if not found:
@@ -153,7 +196,17 @@ def redacted(column: pa.Array) -> pa.Array:
                 at = end
         return "".join(parts) + text[at:]
 
-    return pa.array([clean(text, found) for text, found in searched(column)], pa.string())
+    return pa.array([clean(text, found) for text, found in searched(column, words)], pa.string())
+
+
+def _with_words(documents: DataFrame, text_col: str, work: Callable[[pa.Array, Broadcast], pa.Array], kind: str) -> Column:
+    words = documents.sparkSession.sparkContext.broadcast(WordList(uuid.uuid4().hex, frequent_words(documents, text_col)))
+
+    @F.arrow_udf(kind)
+    def applied(column: pa.Array) -> pa.Array:
+        return work(column, words)
+
+    return applied(F.col(text_col))
 
 
 def _joined(spans: Column) -> Column:
@@ -162,7 +215,7 @@ def _joined(spans: Column) -> Column:
 
 def secret_report(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: counts by shape, a digest of the spans found by shape, and all spans."""
-    spans = documents.select(id_col, F.arrow_udf(secret_spans, SPANS)(F.col(text_col)).alias("found"))
+    spans = documents.select(id_col, _with_words(documents, text_col, secret_spans, SPANS).alias("found"))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     by_shape = F.filter("found", lambda s: s["kind"] != "context")
     return spans.select(id_col, *map(count, KINDS[:3]), F.sha2(_joined(by_shape), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans"))
@@ -170,7 +223,7 @@ def secret_report(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def redact_secrets(documents: DataFrame, text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
     """The same documents without their secrets; the length column, if there is one, follows the text."""
-    out = documents.withColumn(text_col, F.arrow_udf(redacted, "string")(F.col(text_col)))
+    out = documents.withColumn(text_col, _with_words(documents, text_col, redacted, "string"))
     if length_col not in documents.columns:
         return out
     kind = documents.schema[length_col].dataType

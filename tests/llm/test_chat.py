@@ -55,3 +55,8 @@ def test_digests_match_plain_python(spark, sf_dir):
         assert (r.n_turns, r.turns_sha256) == (len(turns), sha("".join(f"{a}\n{b}\n" for a, b in turns)))
         assert (r.loss_chars, r.loss_sha256) == (len(loss), sha(loss))
     assert conversation_digests(table.limit(0)).collect() == []
+
+
+def test_columns_of_another_layout_do_not_matter(spark):
+    said = spark.createDataFrame([(1, 0, "user", "hi", "clash", "clash")], "conv_id long, turn long, role string, text string, question string, output string")
+    assert canonical_turns(said, "conv_id").first().turns == [("user", "hi")]
