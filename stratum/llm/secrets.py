@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.llm.spelling import vocabulary
+from stratum.session import checkpoint_root
 
 KINDS = ("assign", "access", "hex", "context")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -159,9 +160,20 @@ def find_secrets(text: str, guesser: Guesser = COMMON_WORDS) -> list[tuple[int,
 
 
 def frequent_words(texts: DataFrame, text_col: str = "text") -> list[str]:
-    """The ``LEARNED`` most frequent words of all texts, most frequent first: a bounded list."""
-    counted = vocabulary(texts, text_col).orderBy(F.desc("n"), "word").limit(LEARNED)
-    return [row.word for row in counted.select("word").collect()]
+    """The most frequent words of all texts, most frequent first, at most ``LEARNED``.
+
+    Words are taken by levels of frequency as long as whole levels fit, so no more than these ever reach one place.
+    """
+    checkpoint_root(texts.sparkSession)
+    counted = vocabulary(texts, text_col).withColumn("level", F.floor(F.log2("n") * 16)).checkpoint()
+    least, total = None, 0
+    for level, words in counted.groupBy("level").count().orderBy(F.desc("level")).collect():  # 16 for each doubling of the count
+        total += words
+        if total > LEARNED:
+            break
+        least = level
+    rows = counted.where(F.col("level") >= least).select("word", "n").collect() if least is not None else []
+    return [row.word for row in sorted(rows, key=lambda row: (-row.n, row.word))]
 
 
 def searched(column: pa.Array, words: Broadcast) -> Iterator[tuple[str | None, list[tuple[int, int, int, float]]]]:
