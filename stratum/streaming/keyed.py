@@ -32,8 +32,8 @@ def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except Exception as exc:  # nothing stored yet
-        if "PATH_NOT_FOUND" not in str(exc):
+    except Exception as exc:  # nothing stored yet, or only writes without rows
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
         return None
 
