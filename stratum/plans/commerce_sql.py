@@ -446,3 +446,6 @@ SELECT product_id, name, effective_date AS changed_at, old_price, new_price,
 FROM paired WHERE pos > 1 AND old_price IS DISTINCT FROM new_price
 ORDER BY product_id, changed_at NULLS FIRST"""
 )
+
+# For the reference SQL of other marts over the same silver tables.
+ORDERS_CTE, PRODUCTS_CTE = _ORDERS, _PRODUCTS

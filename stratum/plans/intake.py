@@ -192,6 +192,29 @@ def priced(sales: DataFrame) -> DataFrame:
     )
 
 
+def sale_tax(submissions: DataFrame) -> DataFrame:
+    """Accepted sales and their tax by month, state and model, with subtotals, for the tax return.
+
+    ``level`` is the number of columns a row is grouped by: 3 for single models down to 0 for the grand total. A sale
+    without a real purchase date counts in the month in which it was posted. Tax is rounded per sale, before summing.
+    """
+    given = F.col("DatePurchase")
+    bought = F.coalesce(F.when(given.rlike(ISO_DATE), given.try_cast("date")), F.to_date("submitted_at"))
+    sales = priced(accepted_sales(submissions)).select(
+        F.trunc(bought, "month").alias("month"), F.col("State").alias("state"), F.col("ProductModel").alias("product_model"), "_purchase", "_gst", "_total"
+    )
+    grouped = ["month", "state", "product_model"]
+    left_out = sum((F.grouping(name).cast("int") for name in grouped), F.lit(0))
+    totals = sales.rollup(*grouped).agg(
+        (F.lit(3) - left_out).alias("level"),
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("_purchase").cast("decimal(20,2)").alias("purchase_amount"),
+        F.sum("_gst").cast("decimal(20,2)").alias("gst_amount"),
+        F.sum("_total").cast("decimal(20,2)").alias("total_purchase"),
+    )
+    return totals.select("level", *grouped, "sales", "purchase_amount", "gst_amount", "total_purchase")
+
+
 def sale_pricing(submissions: DataFrame) -> DataFrame:
     """Purchase amount, tax and total per accepted sale, as doubles from exact decimals."""
     return priced(accepted_sales(submissions)).select(
@@ -322,6 +345,10 @@ def sale_pricing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sale_pricing(read_table(spark, data_dir, "sale_submissions"))
 
 
+def sale_tax_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sale_tax(read_table(spark, data_dir, "sale_submissions"))
+
+
 def sale_match_customers_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sale_match_customers(read_table(spark, data_dir, "sale_submissions"), read_table(spark, data_dir, "buyer_registry"))
 

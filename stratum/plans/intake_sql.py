@@ -97,3 +97,15 @@ SELECT submission_id, customer_id, customer_status,
   CAST(total AS DOUBLE) AS total_purchase
 FROM resolved"""
 )
+
+SALE_TAX_REPORT = f"""WITH {_ACCEPTED},
+dated AS (
+  SELECT *, CAST(date_trunc('month', coalesce(
+    CASE WHEN regexp_full_match(DatePurchase, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(DatePurchase AS DATE) END,
+    CAST(submitted_at AS DATE))) AS DATE) AS month
+  FROM priced
+)
+SELECT CAST(3 - GROUPING(month) - GROUPING(State) - GROUPING(ProductModel) AS INTEGER) AS level, month, State AS state,
+  ProductModel AS product_model, count(*) AS sales, CAST(sum(purchase) AS DECIMAL(20,2)) AS purchase_amount,
+  CAST(sum(gst) AS DECIMAL(20,2)) AS gst_amount, CAST(sum(total) AS DECIMAL(20,2)) AS total_purchase
+FROM dated GROUP BY ROLLUP (month, State, ProductModel)"""

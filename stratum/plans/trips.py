@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.functions import (
@@ -313,6 +313,37 @@ def airport_routes(joined: DataFrame, k: int = 10, marker: str = "Airport") -> D
     )
 
 
+def route_fares(cleansed: DataFrame, zone_dim: DataFrame) -> DataFrame:
+    """Median and 90th percentile of fare and whole minutes for every pair of pickup and dropoff zone, to quote prices and arrival times.
+
+    Trips without a positive fare and duration don't count. Each figure is one that was observed: the smallest with at least
+    that share of the route's trips at or below it. Trips are first counted per route and value, so what is
+    sorted for a busy route are its distinct fares and durations.
+    """
+    route = ["pu_location_id", "do_location_id"]
+    trips = cleansed.where((F.col("fare_amount") > 0) & (F.col("trip_duration") > 0))
+    measures = [F.struct(F.lit(name).alias("measure"), F.col(name).cast("double").alias("value")) for name in ("fare_amount", "trip_duration")]
+    counted = trips.select(*route, F.inline(F.array(*measures))).groupBy(*route, "measure", "value").agg(F.count(F.lit(1)).alias("_n"))
+    each = Window.partitionBy(*route, "measure")
+    ranked = counted.select("*", F.sum("_n").over(each.orderBy("value")).alias("_upto"), F.sum("_n").over(each).alias("_all"))
+
+    def least(measure: str, percent: int) -> Column:
+        reached = (F.col("measure") == measure) & (F.col("_upto") * 100 >= F.col("_all") * percent)
+        return F.min(F.when(reached, F.col("value")))
+
+    fares = ranked.groupBy(*route).agg(
+        F.max("_all").alias("trip_count"),
+        least("fare_amount", 50).alias("median_fare"),
+        least("fare_amount", 90).alias("p90_fare"),
+        least("trip_duration", 50).cast("long").alias("median_minutes"),
+        least("trip_duration", 90).cast("long").alias("p90_minutes"),
+    )
+    named = join_dimension_roles(
+        fares, zone_dim, "location_id", {"pickup": ("pu_location_id", {"zone": "pu_zone"}), "dropoff": ("do_location_id", {"zone": "do_zone"})}
+    )
+    return named.select(*route, "pu_zone", "do_zone", "trip_count", "median_fare", "p90_fare", "median_minutes", "p90_minutes")
+
+
 def hourly_demand(joined: DataFrame) -> DataFrame:
     """Trips, revenue, mean fare and mean duration per weekday (1 = Sunday) and pickup hour."""
     pickup = F.col("tpep_pickup_datetime")
@@ -577,6 +608,10 @@ def hourly_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_demand(load_enriched(spark, data_dir))
 
 
+def route_fares_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return route_fares(cleanse_report(spark, data_dir), zones_report(spark, data_dir))
+
+
 def null_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_profile(load_enriched(spark, data_dir))
 

@@ -230,3 +230,13 @@ TRIPS_HOURLY_DEMAND = (
     + f"\n  {_mean('sum(trip_duration)', 'count(trip_duration)', 0, 1)} AS avg_duration_mins"
     + "\nFROM joined GROUP BY 1, 2 ORDER BY 1, 2"
 )
+
+TRIPS_ROUTE_FARES = (
+    _JOINED
+    + """
+SELECT pu_location_id, do_location_id, any_value(p.zone) AS pu_zone, any_value(d.zone) AS do_zone, count(*) AS trip_count,
+  quantile_disc(fare_amount, 0.5) AS median_fare, quantile_disc(fare_amount, 0.9) AS p90_fare,
+  quantile_disc(trip_duration, 0.5) AS median_minutes, quantile_disc(trip_duration, 0.9) AS p90_minutes
+FROM cleansed LEFT JOIN zones p ON p.location_id = pu_location_id LEFT JOIN zones d ON d.location_id = do_location_id
+WHERE fare_amount > 0 AND trip_duration > 0 GROUP BY 1, 2"""
+)

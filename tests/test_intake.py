@@ -14,6 +14,7 @@ CASES = [
     (intake.contact_intake_job, intake_sql.CONTACT_INTAKE_JOB),
     (intake.sale_validate_report, intake_sql.SALE_VALIDATE),
     (intake.sale_pricing_report, intake_sql.SALE_PRICING),
+    (intake.sale_tax_report, intake_sql.SALE_TAX_REPORT),
     (intake.sale_match_customers_report, intake_sql.SALE_MATCH_CUSTOMERS),
     (intake.sale_intake_job, intake_sql.SALE_INTAKE_JOB),
 ]

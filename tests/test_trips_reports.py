@@ -31,6 +31,7 @@ CASES = [
     (trips.busiest_days_report, trips_sql.TRIPS_BUSIEST_DAYS),
     (trips.overall_stats_report, trips_sql.TRIPS_OVERALL_STATS),
     (trips.hourly_demand_report, trips_sql.TRIPS_HOURLY_DEMAND),
+    (trips.route_fares_report, trips_sql.TRIPS_ROUTE_FARES),
 ]
 
 
