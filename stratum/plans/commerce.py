@@ -29,6 +29,7 @@ from stratum.functions import (
     units_to_double,
 )
 from stratum.operators.joins import join_spread
+from stratum.operators.latest import latest_per_key
 from stratum.operators.merge import merge_if_newer, replace_by_key, scd2_apply, upsert_latest
 from stratum.operators.numbering import ntile
 from stratum.sources import read_table, register_view
@@ -462,6 +463,32 @@ def status_flow(bronze: DataFrame) -> DataFrame:
     )
 
 
+def sales_restatement(bronze: DataFrame) -> DataFrame:
+    """How the sales reported for a month changed in later months, as orders were cancelled, refunded, corrected or landed late.
+
+    An order counts at a month's end as its last landed version says. Each change of what it adds to a sale month takes the
+    old amount back and books the new one, in the month in which the version landed; the changes of a sale
+    month add up to its valid orders today.
+    """
+    month = lambda name: F.trunc(F.to_date(name), "month")
+    total = F.coalesce("total", F.lit(0).cast("decimal(10,2)"))
+    booked = F.when(F.col("status").isNotNull() & ~F.col("status").isin(*EXCLUDED_STATUSES), F.struct(month("order_date").alias("sale_month"), total.alias("total")))
+    versions = bronze.select("order_id", month(LANDED).alias("booking_month"), LANDED, SOURCE, booked.alias("_now"))
+    months = latest_per_key(versions, ["order_id", "booking_month"], [F.col(LANDED), F.col(SOURCE)])
+    # An order has at most one row for each month in which it landed.
+    before = F.lag("_now").over(Window.partitionBy("order_id").orderBy("booking_month"))
+    changed = months.withColumn("_before", before).where(~F.col("_now").eqNullSafe(F.col("_before")))
+    entries = F.array(F.struct(F.col("_before").alias("booking"), F.lit(-1).alias("sign")), F.struct(F.col("_now").alias("booking"), F.lit(1).alias("sign")))
+    changes = (
+        changed.select("booking_month", F.inline(entries))
+        .where(F.col("booking").isNotNull())
+        .groupBy("booking.sale_month", "booking_month")
+        .agg(F.sum("sign").alias("orders_change"), F.sum(F.col("booking.total") * F.col("sign")).cast("decimal(20,2)").alias("revenue_change"))
+    )
+    to_date = F.sum("revenue_change").over(Window.partitionBy("sale_month").orderBy("booking_month"))
+    return changes.withColumn("revenue_to_date", to_date.cast("decimal(20,2)"))
+
+
 # ---------------------------------------------------------------- gold marts
 
 
@@ -936,6 +963,10 @@ def order_status_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_flow(backfill_bronze(spark, data_dir, "shop_orders"))
 
 
+def sales_restatement_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_restatement(backfill_bronze(spark, data_dir, "shop_orders"))
+
+
 def product_price_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_changes(product_history_table(spark, data_dir))
 

@@ -419,6 +419,28 @@ COMMERCE_DAILY_JOB = _counts(
     }
 )
 
+# Every order's state at every month's end, compared with the month before.
+SALES_RESTATEMENT = (
+    _ORDERS
+    + f""",
+months AS (SELECT month, row_number() OVER (ORDER BY month) AS n FROM (SELECT DISTINCT date_trunc('month', landed_at) AS month FROM typed_orders)),
+states AS (
+  SELECT m.n, m.month, o.* FROM months m JOIN typed_orders o ON date_trunc('month', o.landed_at) <= m.month
+  QUALIFY row_number() OVER (PARTITION BY m.n, order_id ORDER BY landed_at DESC, source_file DESC) = 1
+),
+booked AS (SELECT n, order_id, CAST(date_trunc('month', order_date) AS DATE) AS sale_month, coalesce(total, 0) AS total FROM states WHERE {_VALID}),
+changes AS (
+  SELECT coalesce(a.n, b.n + 1) AS n, CASE WHEN a.n IS NULL THEN b.sale_month ELSE a.sale_month END AS sale_month,
+    (a.n IS NOT NULL)::INT - (b.n IS NOT NULL)::INT AS orders, coalesce(a.total, 0) - coalesce(b.total, 0) AS revenue
+  FROM booked a FULL JOIN booked b ON a.n = b.n + 1 AND a.order_id = b.order_id AND a.sale_month IS NOT DISTINCT FROM b.sale_month
+  WHERE a.total IS DISTINCT FROM b.total
+)
+SELECT sale_month, CAST(month AS DATE) AS booking_month, CAST(sum(orders) AS BIGINT) AS orders_change,
+  CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue_change,
+  CAST((SELECT coalesce(sum(total), 0) FROM booked k WHERE k.n = months.n AND k.sale_month IS NOT DISTINCT FROM changes.sale_month) AS DECIMAL(20,2)) AS revenue_to_date
+FROM changes JOIN months USING (n) GROUP BY sale_month, month, months.n"""
+)
+
 ORDER_STATUS_FLOW = """
 WITH versions AS (
   SELECT order_id, status,

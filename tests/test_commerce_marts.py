@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
 from stratum.plans import commerce, commerce_sql
@@ -29,6 +32,7 @@ CASES = [
     (commerce.customer_country_counts_report, commerce_sql.CUSTOMER_COUNTRY_COUNTS),
     (commerce.customer_key_uniqueness_check, commerce_sql.CUSTOMER_KEY_UNIQUENESS),
     (commerce.order_status_flow_report, commerce_sql.ORDER_STATUS_FLOW),
+    (commerce.sales_restatement_mart, commerce_sql.SALES_RESTATEMENT),
     (commerce.product_price_changes_report, commerce_sql.PRODUCT_PRICE_CHANGES),
 ]
 
@@ -49,3 +53,19 @@ def test_approximate_daily_sales_within_tolerance(spark, sf_dir):
         assert abs(a["unique_customers"] - e["unique_customers"]) <= 0.05 * e["unique_customers"]
         for col in ("total_orders", "gross_revenue", "avg_order_value", "total_items_sold"):
             assert a[col] == e[col]
+
+
+def test_restated_sales_of_a_refunded_and_a_moved_order(spark):
+    at = lambda month, day=5: dt.datetime(2025, month, day)
+    rows = [
+        ("a", "completed", Decimal(100), at(3), at(3), "1"),
+        ("a", "refunded", Decimal(100), at(3), at(4), "2"),
+        ("b", "completed", Decimal(10), at(3), at(3), "3"),
+        ("b", "completed", Decimal(10), at(2), at(5), "4"),  # its date is corrected to February
+        ("c", "completed", None, None, at(3), "5"),
+        ("d", "failed", Decimal(7), at(3), at(3, 6), "6"),
+        ("d", "completed", Decimal(7), at(3), at(3, 5), "7"),  # an earlier version of the same month
+    ]
+    bronze = spark.createDataFrame(rows, "order_id string, status string, total decimal(10,2), order_date timestamp_ntz, _landed_at timestamp_ntz, _source_file string")
+    got = {(r.sale_month and r.sale_month.month, r.booking_month.month): tuple(r)[2:] for r in commerce.sales_restatement(bronze).collect()}
+    assert got == {(3, 3): (2, 110, 110), (3, 4): (-1, -100, 10), (3, 5): (-1, -10, 0), (2, 5): (1, 10, 10), (None, 3): (1, 0, 0)}
