@@ -172,12 +172,14 @@ def gather(block: pa.Table, parts: int) -> pa.Table:
     for word in counts:
         by_part[zlib.crc32(word) % parts].append(word)
     where = ((grams >> np.uint64(8 * (DEPTH - 1))) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)
+    by_where = np.argsort(where, kind="stable")  # n-grams stay sorted within a part
+    grams, seen, ends = grams[by_where], seen[by_where].astype(np.int64), np.searchsorted(where[by_where], np.arange(parts + 1))
     rows = []
     for part, words in enumerate(by_part):
-        own = where == part
-        if words or own.any():
+        own = slice(ends[part], ends[part + 1])
+        if words or ends[part] < ends[part + 1]:
             packed = np.array([counts[w] for w in words], np.int64).tobytes()
-            rows.append((part, block["block"][0].as_py(), grams[own].tobytes(), seen[own].astype(np.int64).tobytes(), b" ".join(words), packed))
+            rows.append((part, block["block"][0].as_py(), grams[own].tobytes(), seen[own].tobytes(), b" ".join(words), packed))
     return pa.table(list(map(list, zip(*rows, strict=True))), schema=_schema("part", "block"))
 
 
