@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from stratum.functions.timefn import date_key
 from stratum.plans import commerce
 from stratum.sources import read_table, write_overwrite
-from stratum.streaming.ingest import ingest_files, landed_stream
+from stratum.streaming.ingest import ingest_files, landed_source, landed_stream
 from stratum.streaming.keyed import merge_batch, read_keyed
 
 # Landing entities and the landed table (or folder) holding their files.
@@ -134,7 +134,8 @@ def ingest_bronze(
         schema = T.StructType.fromDDL(commerce.LANDED_JSON[entity])
         landed = {"source_file": F.col("_metadata.file_path"), "landed_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz")}
     else:
-        schema = (spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read).parquet(landing).schema
+        path, options = landed_source(landing, file_glob)
+        schema = spark.read.options(**options).parquet(path).schema
         landed = {}
     ingest_files(
         spark,

@@ -51,6 +51,20 @@ def test_bronze_matches_reference_sql_and_has_the_time_of_its_run(spark, data_ro
     assert before <= stamp <= commerce_job.run_time() and day == stamp.date()
 
 
+@pytest.fixture(scope="module")
+def tables_in_parts(spark, data_root):
+    """The tables as folders of several part files instead of single files."""
+    folder = tempfile.mkdtemp(prefix="stratum-parts-")
+    for table in ("shop_customers", "shop_orders", "shop_products", "webhook_requests"):
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def test_bronze_customers_reads_a_table_in_parts(spark, data_root, tables_in_parts):
+    got = commerce_job.bronze_customers_report(spark, tables_in_parts).drop("_ingest_timestamp", "_ingest_date")
+    assert_same_rows(got, commerce_sql.BRONZE_CUSTOMERS_INGEST, f"{data_root}/sf0.001")
+
+
 def test_json_files_are_read_once_each(spark, data_root, tmp_dir):
     """A shop's delivery: one JSON file for each record."""
     landing, tables, n = f"{tmp_dir}/landing", {"orders": "shop_orders", "customers": "shop_customers", "products": "shop_products"}, 6
