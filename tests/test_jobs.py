@@ -70,6 +70,11 @@ def test_bronze_orders_reads_a_table_in_parts(spark, data_root, tables_in_parts)
     assert_same_rows(got, commerce_sql.BRONZE_ORDERS_INGEST, f"{data_root}/sf0.001")
 
 
+def test_bronze_products_reads_a_table_in_parts(spark, data_root, tables_in_parts):
+    got = commerce_job.bronze_products_report(spark, tables_in_parts).drop("_ingest_timestamp", "_ingest_date")
+    assert_same_rows(got, commerce_sql.BRONZE_PRODUCTS_INGEST, f"{data_root}/sf0.001")
+
+
 def test_json_files_are_read_once_each(spark, data_root, tmp_dir):
     """A shop's delivery: one JSON file for each record."""
     landing, tables, n = f"{tmp_dir}/landing", {"orders": "shop_orders", "customers": "shop_customers", "products": "shop_products"}, 6
