@@ -23,12 +23,12 @@ from pyspark.sql import types as T
 from stratum.plans import webhooks
 from stratum.sources import write_overwrite
 from stratum.streaming.first import STATE_ON_DISK, first_per_key
-from stratum.streaming.ingest import drain_to_table, landed_stream
+from stratum.streaming.ingest import drain_to_table, landed_source, landed_stream
 
 
 def _land(spark: SparkSession, requests_folder: str, file_glob: str | None, base: str) -> None:
-    schema = (spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read).parquet(requests_folder).schema
-    requests = landed_stream(spark, requests_folder, schema, file_glob)
+    path, options = landed_source(requests_folder, file_glob)
+    requests = landed_stream(spark, requests_folder, spark.read.options(**options).parquet(path).schema, file_glob)
     drain_to_table(webhooks.rejects(requests), f"{base}/rejects", f"{base}/_checkpoints/rejects")
     lines = webhooks.envelopes(requests).select(F.col("envelope").alias("value"), "prefix")
     drain_to_table(lines, f"{base}/landing", f"{base}/_checkpoints/landing", partition_by=["prefix"], fmt="text")

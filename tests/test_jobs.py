@@ -79,6 +79,10 @@ def test_daily_job_reads_tables_in_parts(spark, data_root, tables_in_parts):
     assert_same_rows(commerce_job.daily_job_report(spark, tables_in_parts), commerce_sql.COMMERCE_DAILY_JOB, f"{data_root}/sf0.001")
 
 
+def test_webhook_job_reads_a_table_in_parts(spark, data_root, tables_in_parts):
+    assert_same_rows(webhook_job.webhook_job_report(spark, tables_in_parts), webhooks_sql.WEBHOOK_STREAM_JOB, f"{data_root}/sf0.001")
+
+
 def test_json_files_are_read_once_each(spark, data_root, tmp_dir):
     """A shop's delivery: one JSON file for each record."""
     landing, tables, n = f"{tmp_dir}/landing", {"orders": "shop_orders", "customers": "shop_customers", "products": "shop_products"}, 6
