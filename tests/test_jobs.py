@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stratum.operators.merge import scd2_apply
 from stratum.plans import commerce, commerce_job, commerce_sql, trips, trips_sql, webhook_job, webhooks_sql
 from stratum.streaming.first import STATE_ON_DISK, first_per_key
-from stratum.streaming.ingest import SchemaConflict, drain_to_table, ingest_with_evolution, read_table, widened_schema
+from stratum.streaming.ingest import SchemaConflict, drain_to_table, ingest_files, ingest_with_evolution, read_table, widened_schema
 from stratum.streaming.keyed import merge_batch, read_keyed
 from tests.oracle import assert_same_rows
 
@@ -365,3 +365,11 @@ def test_storage_detail_agrees_with_the_written_tables(spark, sf_dir, tmp_dir):
         on_disk = spark.read.parquet(row["location"]).inputFiles()
         assert row["num_files"] == len(on_disk)
         assert row["size_in_bytes"] == sum(os.path.getsize(f.removeprefix("file:")) for f in on_disk)
+
+
+def test_a_days_rows_lie_in_one_file(spark, tmp_dir):
+    rows = spark.range(600).select(F.col("id").cast("string").alias("key"), (F.col("id") % 20).cast("int").alias("day"))
+    rows.repartition(8).write.parquet(f"{tmp_dir}/landing")
+    ingest_files(spark, f"{tmp_dir}/landing", rows.schema, lambda df: df, f"{tmp_dir}/t", f"{tmp_dir}/c", dedupe_on=["key"], partition_by=["day"])
+    assert len(glob.glob(f"{tmp_dir}/t/day=*/*.parquet")) == 20
+    assert spark.read.parquet(f"{tmp_dir}/t").groupBy("day").count().where("count = 30").count() == 20
