@@ -37,3 +37,18 @@ def test_texts_without_spaces_can_be_cut_inside(spark):
         for end, at in zip(r.word_ends, r.tokens_at, strict=True):
             assert count(texts[r.doc_id][:end]) == at
         assert 30 <= count(texts[r.doc_id][: r.fit]) <= 50
+
+
+def test_no_longer_prefix_fits_any_budget(spark):
+    tokenizer = Tokenizer.from_file(FILE)
+    count = lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
+    texts = ["The household's re'll 12345x, naïve-cooperation!!'s don'", "internationalisation" * 5 + "!?'re''s" * 6, "東京都の天気は晴れです。😀é" * 8, "ab" * 40 + "a" * 60]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    budgets = range(1, 60)
+    for r in count_tokens(df, FILE).select("doc_id", *[characters_within(n).alias(f"fit{n}") for n in budgets]).collect():
+        text = texts[r.doc_id]
+        tokens = {end: count(text[:end]) for end in range(1, len(text) + 1) if text[end - 1] != " "}
+        assert [r[f"fit{n}"] for n in budgets] == [max((end for end, at in tokens.items() if at <= n), default=0) for n in budgets]
+        for n in (1, 7, 20, 41):
+            one = token_report(df.where(f"doc_id = {r.doc_id}"), FILE, budget=n).first()
+            assert one.chars_within_limit == r[f"fit{n}"]
