@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stratum.functions import first_match, is_blank, is_email, is_empty, null_if_empty
 from stratum.operators.joins import lookup_natural_key
 from stratum.operators.numbering import number_rows
+from stratum.session import checkpoint_root
 from stratum.sources import read_table, scan_csv, write_append
 
 # Reasons, in rule order, for the contact form.
@@ -120,6 +121,8 @@ def import_contact_csv(spark: SparkSession, folder: str, warehouse: str) -> Data
     records = scan_csv(spark, folder, CONTACT_COLUMNS).withColumns(
         {"submission_id": F.col("submission_id").try_cast("long"), "submitted_at": F.col("submitted_at").try_cast("timestamp_ntz")}
     )
+    checkpoint_root(spark)
+    records = records.checkpoint()  # the files are parsed once, and the result can be counted without reading a field
     whole = records.where(F.col("_damaged").isNull()).drop("_damaged")
     run_contact_intake(spark, whole, base)
     broken = records.where(F.col("_damaged").isNotNull()).select("submission_id", F.col("_damaged").alias("raw_text"))
